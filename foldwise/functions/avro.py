@@ -316,15 +316,25 @@ def with_avro_fields_as_text(df: DataFrame, value_col: str, schemas: list[AvroSc
 
 
 def _varint_bytes(u: Column) -> Column:
-    """Unsigned base-128 varint of a non-negative-as-unsigned bigint, as binary."""
-    groups = [F.shiftrightunsigned(u, 7 * i).bitwiseAND(F.lit(127)) for i in range(10)]
-    more = [F.shiftrightunsigned(u, 7 * (i + 1)) != F.lit(0) for i in range(10)]
-    hexes = []
-    for i in range(10):
-        byte = F.when(more[i], groups[i].bitwiseOR(F.lit(128))).otherwise(groups[i])
-        emitted = F.lit(True) if i == 0 else (F.shiftrightunsigned(u, 7 * i) != F.lit(0))
-        hexes.append(F.when(emitted, F.lpad(F.hex(byte), 2, "0")))
-    return F.unhex(F.concat_ws("", *hexes))
+    """Unsigned base-128 varint of a bigint (negative values read as unsigned), as binary."""
+
+    def encode(x: Column) -> Column:
+        # Groups of 7 bits needed; a negative value uses all 64 bits.
+        n = F.when(x < F.lit(0), F.lit(10)).otherwise(F.lit(9))
+        for k in reversed(range(1, 9)):
+            n = F.when((x >= F.lit(0)) & (x < F.lit(1 << (7 * k))), F.lit(k)).otherwise(n)
+
+        def group(i: Column) -> Column:
+            shifted = F.shiftrightunsigned(x, 63)
+            for k in reversed(range(9)):
+                shifted = F.when(i == F.lit(k), F.shiftrightunsigned(x, 7 * k)).otherwise(shifted)
+            bits = shifted.bitwiseAND(F.lit(127))
+            byte = F.when(i < n - F.lit(1), bits.bitwiseOR(F.lit(128))).otherwise(bits)
+            return F.lpad(F.hex(byte), 2, "0")
+
+        return F.unhex(F.concat_ws("", F.transform(F.sequence(F.lit(0), n - F.lit(1)), group)))
+
+    return _let(u, encode)
 
 
 def _zigzag(x: Column) -> Column:

@@ -5,6 +5,11 @@ is a maximal stretch of consecutive pending rows of one user; its clock
 starts at the run's first row.  A validation or deletion at or before the due
 time cancels the reminder; further unvalidated rows neither reset nor repeat
 it.  A later run may give another reminder.
+
+Runs are found in one segmented pass over each user's changelog: a pending
+row belongs to the run after the last non-pending row before it (``run_key``,
+its offset, or -1 when there is none), and the row that ends the run is the
+first non-pending row after it.  Runs are then grouped by (id, run_key).
 """
 
 from __future__ import annotations
@@ -13,27 +18,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.text import plus_micros, uuid_from
-from foldwise.operators.segmented import offset_bucket, segmented_scan
+from foldwise.operators.segmented import Scan, offset_bucket, segmented_scans
 
 DEFAULT_DELAY_MICROS = 30 * 86_400 * 1_000_000
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 
-def _runs(changelog: DataFrame, rows_per_bucket: int) -> DataFrame:
-    """Changelog rows with ``pending``, ``run_start_offset`` (for pending rows) and ``next_done_ts``."""
-    bucket = offset_bucket(F.col("offset"), rows_per_bucket)
+def pending_rows(changelog: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Pending changelog rows with ``run_key`` and ``next_done_ts`` (ts of the row that ends the run)."""
     pending = ~F.col("deleted") & ~F.coalesce(F.col("validated"), F.lit(False))
     rows = changelog.withColumn("pending", pending)
-    rows = segmented_scan(rows, ["id"], ["offset"], bucket, F.col("pending"), "__prev_pending", "last", inclusive=False)
-    starts = F.col("pending") & ~F.coalesce(F.col("__prev_pending"), F.lit(False))
-    rows = rows.withColumn("run_head", starts)
-    rows = segmented_scan(
-        rows, ["id"], ["offset"], bucket, F.when(F.col("run_head"), F.col("offset")), "run_start_offset", "last"
+    scanned = segmented_scans(
+        rows,
+        ["id"],
+        ["offset"],
+        offset_bucket(F.col("offset"), rows_per_bucket),
+        [
+            Scan(F.when(~F.col("pending"), F.col("offset")), "run_key", "last"),
+            Scan(F.when(~F.col("pending"), F.col("ts")), "next_done_ts", "next"),
+        ],
+    )
+    return scanned.where(F.col("pending")).withColumn("run_key", F.coalesce(F.col("run_key"), F.lit(-1).cast("bigint")))
+
+
+def _reminders(pending: DataFrame, delay_micros: int, as_of: Column) -> DataFrame:
+    runs = pending.groupBy("id", "run_key").agg(
+        F.min_by(F.struct("ts", "next_done_ts"), F.col("offset")).alias("head")
     )
-    rows = segmented_scan(
-        rows, ["id"], ["offset"], bucket, F.when(~F.col("pending"), F.col("ts")), "next_done_ts", "next"
+    due = plus_micros(F.col("head.ts"), delay_micros)
+    done = F.col("head.next_done_ts")
+    cancelled = done.isNotNull() & (done <= due)
+    return runs.where(~cancelled & (due <= as_of)).select(
+        "id", "run_key", F.col("head.ts").alias("run_start"), due.alias("due_at")
     )
-    return rows.drop("__prev_pending")
 
 
 def reminders(
@@ -44,17 +61,11 @@ def reminders(
 ) -> DataFrame:
     """Reminders due by ``as_of`` (default: the latest ts of the changelog).
 
-    Columns: id, run_start, due_at, run_start_offset.
+    Columns: id, run_start, due_at.
     """
     if as_of is None:
         as_of = changelog.select(F.max("ts")).scalar()
-    runs = _runs(changelog, rows_per_bucket)
-    due = plus_micros(F.col("ts"), delay_micros)
-    heads = runs.where(F.col("run_head")).withColumn("due_at", due)
-    cancelled = F.col("next_done_ts").isNotNull() & (F.col("next_done_ts") <= F.col("due_at"))
-    return heads.where(~cancelled & (F.col("due_at") <= as_of)).select(
-        "id", F.col("ts").alias("run_start"), "due_at", "run_start_offset"
-    )
+    return _reminders(pending_rows(changelog, rows_per_bucket), delay_micros, as_of).drop("run_key")
 
 
 def reminder_mails(
@@ -70,18 +81,13 @@ def reminder_mails(
     """
     if as_of is None:
         as_of = changelog.select(F.max("ts")).scalar()
-    runs = _runs(changelog, rows_per_bucket)
-    due = plus_micros(F.col("ts"), delay_micros)
-    heads = runs.where(F.col("run_head")).withColumn("due_at", due)
-    cancelled = F.col("next_done_ts").isNotNull() & (F.col("next_done_ts") <= F.col("due_at"))
-    rem = heads.where(~cancelled & (F.col("due_at") <= as_of)).select("id", "run_start_offset", "due_at")
-    members = runs.where(F.col("pending")).select(
-        "id", "run_start_offset", "offset", "ts", "firstName", "lastName", "emailAddress"
-    )
+    pending = pending_rows(changelog, rows_per_bucket)
+    due = _reminders(pending, delay_micros, as_of)
     state = (
-        members.join(rem, ["id", "run_start_offset"])
+        pending.select("id", "run_key", "offset", "ts", "firstName", "lastName", "emailAddress")
+        .join(due, ["id", "run_key"])
         .where(F.col("ts") <= F.col("due_at"))
-        .groupBy("id", "run_start_offset", "due_at")
+        .groupBy("id", "run_key", "due_at")
         .agg(F.max_by(F.struct("firstName", "lastName", "emailAddress"), F.col("offset")).alias("s"))
     )
     return state.select(

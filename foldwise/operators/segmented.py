@@ -5,47 +5,82 @@ one key holds a large share of the data (a wholesale buyer, a busy topic
 partition) that task becomes the job.  These scans add a bucket to the window
 partition, e.g. a range of offsets or an hour of event time, so a hot key is
 spread over many tasks.  Each bucket then needs the value carried in from the
-buckets before (or after) it; that carry is computed from one aggregated row
-per (key, bucket), so its size follows the number of buckets, not rows, and
-is joined back on (key, bucket).
+buckets before (or after) it.  That carry comes from one aggregated row per
+(key, bucket), computed with a map-side partial aggregate, so its size
+follows the number of buckets, not rows; it is joined back on (key, bucket).
 
-All three scans are exact: the result equals the unbucketed window.
+Several scans over the same key, order and bucket share one pass: one window
+operator, one aggregate and one join.  Every scan is exact: the result equals
+the unbucketed window.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "__seg_bucket"
-_V = "__seg_value"
-_L = "__seg_local"
-_C = "__seg_carry"
 
 
-def _carry_table(df: DataFrame, keys: list[str], order: list[str], mode: str) -> DataFrame:
-    """One row per (key, bucket) present in ``df`` with the value carried into it."""
-    buckets = df.select(*keys, _B).distinct()
-    present = df.where(F.col(_V).isNotNull())
+@dataclass(frozen=True)
+class Scan:
+    """One scan of ``value`` into column ``out``.
+
+    ``mode``:
+
+    * ``last`` -- the last non-null value at or before the row (strictly
+      before when ``inclusive`` is false);
+    * ``max`` -- the greatest value at or before the row (strictly before
+      when ``inclusive`` is false);
+    * ``next`` -- the first non-null value strictly after the row.
+    """
+
+    value: Column
+    out: str
+    mode: str = "last"
+    inclusive: bool = True
+
+
+def segmented_scans(df: DataFrame, keys: list[str], order: list[str], bucket: Column, scans: list[Scan]) -> DataFrame:
+    """Add each scan's ``out`` column.
+
+    ``bucket`` must not decrease along ``order`` within a key, and key
+    columns must not be null.
+    """
+    values = {f"__seg_v{j}": s.value for j, s in enumerate(scans)}
+    df = df.withColumns({_B: bucket, **values})
+    inner = Window.partitionBy(*keys, _B).orderBy(*order)
+    outer = Window.partitionBy(*keys).orderBy(_B)
     order_key = F.struct(*[F.col(c) for c in order])
-    if mode == "last":
-        per_bucket = present.groupBy(*keys, _B).agg(F.max_by(F.col(_V), order_key).alias("__agg"))
-        frame = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.last("__agg", ignorenulls=True).over(frame)
-    elif mode == "max":
-        per_bucket = present.groupBy(*keys, _B).agg(F.max(_V).alias("__agg"))
-        frame = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.max("__agg").over(frame)
-    elif mode == "next":
-        per_bucket = present.groupBy(*keys, _B).agg(F.min_by(F.col(_V), order_key).alias("__agg"))
-        frame = Window.partitionBy(*keys).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
-        carry = F.first("__agg", ignorenulls=True).over(frame)
-    else:
-        raise ValueError(mode)
-    return (
-        buckets.join(per_bucket, [*keys, _B], "left")
-        .select(*keys, _B, carry.alias(_C))
-    )
+    local, per_bucket, carry, combine = {}, [], [], {}
+    for j, s in enumerate(scans):
+        v, agg, loc, car = f"__seg_v{j}", f"__seg_a{j}", f"__seg_l{j}", f"__seg_c{j}"
+        present = F.when(F.col(v).isNotNull(), order_key)
+        if s.mode == "next":
+            local[loc] = F.first(v, ignorenulls=True).over(inner.rowsBetween(1, Window.unboundedFollowing))
+            per_bucket.append(F.min_by(F.col(v), present).alias(agg))
+            carry.append(F.first(agg, ignorenulls=True).over(outer.rowsBetween(1, Window.unboundedFollowing)).alias(car))
+        elif s.mode in ("last", "max"):
+            end = Window.currentRow if s.inclusive else -1
+            frame = inner.rowsBetween(Window.unboundedPreceding, end)
+            before = outer.rowsBetween(Window.unboundedPreceding, -1)
+            if s.mode == "last":
+                local[loc] = F.last(v, ignorenulls=True).over(frame)
+                per_bucket.append(F.max_by(F.col(v), present).alias(agg))
+                carry.append(F.last(agg, ignorenulls=True).over(before).alias(car))
+            else:
+                local[loc] = F.max(v).over(frame)
+                per_bucket.append(F.max(v).alias(agg))
+                carry.append(F.max(agg).over(before).alias(car))
+        else:
+            raise ValueError(s.mode)
+        combine[s.out] = F.greatest(F.col(loc), F.col(car)) if s.mode == "max" else F.coalesce(F.col(loc), F.col(car))
+    carried = df.groupBy(*keys, _B).agg(*per_bucket).select(*keys, _B, *carry)
+    scanned = df.withColumns(local).join(carried, [*keys, _B], "left")
+    drop = [_B, *values, *local, *[f"__seg_c{j}" for j in range(len(scans))]]
+    return scanned.withColumns(combine).drop(*drop)
 
 
 def segmented_scan(
@@ -58,34 +93,8 @@ def segmented_scan(
     mode: str = "last",
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out``, a scan of ``value`` over the rows of each key in ``order``.
-
-    ``mode``:
-
-    * ``last`` -- the last non-null value at or before the row (strictly before
-      when ``inclusive`` is false);
-    * ``max`` -- the greatest value at or before the row (strictly before when
-      ``inclusive`` is false);
-    * ``next`` -- the first non-null value strictly after the row.
-
-    ``bucket`` must not decrease along ``order`` within a key.  Key columns
-    must not be null.
-    """
-    df = df.withColumns({_B: bucket, _V: value})
-    if mode == "next":
-        frame = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-        local = F.first(_V, ignorenulls=True).over(frame)
-    else:
-        end = Window.currentRow if inclusive else -1
-        frame = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-        local = F.last(_V, ignorenulls=True).over(frame) if mode == "last" else F.max(_V).over(frame)
-    carry = _carry_table(df, keys, order, mode)
-    scanned = df.withColumn(_L, local).join(carry, [*keys, _B], "left")
-    if mode == "max":
-        result = F.greatest(F.col(_L), F.col(_C))
-    else:
-        result = F.coalesce(F.col(_L), F.col(_C))
-    return scanned.withColumn(out, result).drop(_B, _V, _L, _C)
+    """A single :class:`Scan` (see :func:`segmented_scans`)."""
+    return segmented_scans(df, keys, order, bucket, [Scan(value, out, mode, inclusive)])
 
 
 def offset_bucket(offset: Column, rows_per_bucket: int) -> Column:

@@ -111,7 +111,7 @@ def _results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def published_events(results: DataFrame) -> DataFrame:
-    return results.where(F.col("status") == F.lit(200)).select("request_id", *EVENT_COLUMNS, "received_at")
+    return results.where(F.col("status") == F.lit(200)).select("request_id", *EVENT_COLUMNS)
 
 
 def user_records_of(events: DataFrame, schemas: list[avro.AvroSchema]) -> DataFrame:
@@ -156,7 +156,7 @@ def create_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events that accepted requests produce, keyed by user id."""
-    return published_events(_results(spark, tables_dir)).drop("received_at")
+    return published_events(_results(spark, tables_dir))
 
 
 def accept_commands(spark: SparkSession, tables_dir: str) -> DataFrame:

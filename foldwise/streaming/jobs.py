@@ -328,15 +328,31 @@ def validation_reminders_stream(spark: SparkSession, tables_dir: str,
     source, registry = table_path(tables_dir, USER_TOPIC_AVRO), ev.read_registry(spark, tables_dir)
     query, out = validation_reminders_stream_start(spark, source, registry, out_dir, delay_ms)
     try:
-        query.processAllAvailable()
+        wait_until_idle(query)
         if run_seconds:
             time.sleep(run_seconds)
-            query.processAllAvailable()
+            wait_until_idle(query)
     finally:
         query.stop()
     return spark.read.parquet(out)
 
 
+def wait_until_idle(query, timeout_s: float = 600.0, poll_s: float = 0.5) -> None:
+    """Wait until a running query has processed its input and is waiting for the next trigger."""
+    deadline = time.monotonic() + timeout_s
+    seen_batch = False
+    while time.monotonic() < deadline:
+        if query.exception() is not None:
+            raise query.exception()
+        status = query.status
+        progress = query.lastProgress
+        seen_batch = seen_batch or progress is not None
+        if seen_batch and not status["isDataAvailable"] and not status["isTriggerActive"]:
+            return
+        time.sleep(poll_s)
+    raise TimeoutError("streaming query did not become idle in time")
+
+
 def topic_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records consumed per consumer and partition, each consumer with its own position."""
     out_dir = fresh_dir(spark, "topic_fanout")

@@ -9,10 +9,12 @@ A key's rows of one micro-batch are bounded by the trigger's batch size
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import (
     BooleanType,
@@ -198,3 +200,9 @@ def reminder_timer(delay_ms: int):
 
     return step
 
+
+
+# These functions run in Python workers on the executors.  They depend only on
+# pandas and PySpark, so ship them by value: executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
