@@ -23,6 +23,22 @@ from foldwise.sources.topics import empty_headers, header_value, single_header
 from foldwise.sources.workspace import fresh_dir
 
 
+# Reference SQL (DuckDB) for route_by_event_type over the raw topic table.
+ROUTE_BY_EVENT_TYPE_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_topic_json),
+t AS (
+  SELECT "partition", "offset",
+         decode(list_filter(headers, lambda h: h.key = 'EventType')[-1].value) AS event_type
+  FROM r)
+SELECT "partition", "offset", event_type,
+       CASE WHEN event_type IS NULL THEN 'missing_type'
+            WHEN event_type = 'UserCreated' THEN 'created'
+            WHEN event_type = 'UserValidated' THEN 'validated'
+            ELSE 'skipped' END AS route
+FROM t
+"""
+
+
 def routed(records: DataFrame) -> DataFrame:
     """Records with ``event_type`` and ``route``: created, validated, missing_type or skipped."""
     et = utf8_text(header_value(F.col("headers"), "EventType"))

@@ -26,6 +26,14 @@ from foldwise.sources.workspace import fresh_dir
 ORDER_COLUMNS = ["partition", "offset", "ts", "date", "id", "userId", "productId"]
 
 
+# Reference SQL (DuckDB) for dedupe_redelivered_records over the raw order topic.
+DEDUPE_REDELIVERED_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_topic)
+SELECT "partition", min("offset") AS "offset", key, "timestamp", count(*) AS copies
+FROM r GROUP BY "partition", key, value, headers, "timestamp"
+"""
+
+
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.decode_orders(spark, tables_dir)
 

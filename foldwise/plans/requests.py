@@ -38,6 +38,47 @@ USER_PATH = r"^/users/([^/]+)$"
 EVENT_COLUMNS = ["kind", "id", "firstName", "lastName", "emailAddress", "validated"]
 
 
+# Reference SQL (DuckDB) for the request-log queries that need no JSON parsing.
+USER_PROJECTIONS_SQL = """
+SELECT id, first_name AS firstName, last_name AS lastName, email_address AS emailAddress,
+       is_validated AS validated
+FROM user_store
+"""
+
+MARK_VALIDATED_SQL = """
+WITH v AS (
+  SELECT DISTINCT regexp_extract(path, '^/users/([^/]+)/validate$', 1) AS id
+  FROM user_requests WHERE method = 'POST' AND regexp_matches(path, '^/users/([^/]+)/validate$'))
+SELECT s.id, s.first_name, s.last_name, s.email_address,
+       CASE WHEN v.id IS NOT NULL THEN true ELSE s.is_validated END AS is_validated
+FROM user_store s LEFT JOIN v ON s.id = v.id
+"""
+
+LOOKUP_USERS_SQL = """
+WITH ids AS (
+  SELECT DISTINCT CASE
+    WHEN regexp_matches(path, '^/users/([^/]+)/validate$') THEN regexp_extract(path, '^/users/([^/]+)/validate$', 1)
+    WHEN regexp_matches(path, '^/users/([^/]+)$') THEN regexp_extract(path, '^/users/([^/]+)$', 1) END AS id
+  FROM user_requests)
+SELECT i.id, s.id IS NOT NULL AS found, s.first_name, s.last_name, s.email_address, s.is_validated
+FROM ids i LEFT JOIN user_store s ON i.id = s.id
+WHERE i.id IS NOT NULL
+"""
+
+ACCEPT_COMMANDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM user_requests),
+c AS (
+  SELECT request_id,
+         CASE WHEN method = 'POST' AND regexp_matches(path, '^/users/([^/]+)/validate$')
+                THEN regexp_extract(path, '^/users/([^/]+)/validate$', 1)
+              WHEN method = 'DELETE' AND regexp_matches(path, '^/users/([^/]+)$')
+                THEN regexp_extract(path, '^/users/([^/]+)$', 1) END AS id,
+         CASE WHEN method = 'POST' THEN 'UserValidated' ELSE 'Tombstone' END AS kind
+  FROM r)
+SELECT request_id, id, kind FROM c WHERE id IN (SELECT id FROM user_store)
+"""
+
+
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request log, one row per request id (a request logged twice counts once)."""
     return spark.read.parquet(table_path(tables_dir, "user_requests")).dropDuplicates(["request_id"])

@@ -27,6 +27,15 @@ SNAPSHOT_TIME = _dt.datetime(2026, 4, 2, tzinfo=_dt.timezone.utc)
 STORE_COLUMNS = ["id", "first_name", "last_name", "email_address", "is_validated"]
 
 
+# Reference SQL (DuckDB) for latest_by_timestamp over the raw Avro user topic.
+LATEST_BY_TIMESTAMP_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_topic_avro WHERE key IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "offset" ASC) AS rn FROM r)
+SELECT decode(key) AS key, "partition", "offset", "timestamp", value FROM ranked WHERE rn = 1
+"""
+
+
 def read_user_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "user_store")).select(*STORE_COLUMNS)
 
