@@ -5,9 +5,9 @@ one key holds a large share of the data (a wholesale buyer, a busy topic
 partition) that task becomes the job.  These scans add a bucket to the window
 partition, e.g. a range of offsets or an hour of event time, so a hot key is
 spread over many tasks.  Each bucket then needs the value carried in from the
-buckets before (or after) it.  That carry comes from one aggregated row per
-(key, bucket), computed with a map-side partial aggregate, so its size
-follows the number of buckets, not rows; it is joined back on (key, bucket).
+buckets before (or after) it.  That carry comes from one summary row per
+(key, bucket), so its size follows the number of buckets, not rows; it is
+joined back on (key, bucket).
 
 Several scans over the same key, order and bucket share one pass: one window
 operator, one aggregate and one join.  Every scan is exact: the result equals
@@ -46,40 +46,48 @@ class Scan:
 def segmented_scans(df: DataFrame, keys: list[str], order: list[str], bucket: Column, scans: list[Scan]) -> DataFrame:
     """Add each scan's ``out`` column.
 
+    One window operator over (key, bucket) computes each row's value within
+    its bucket and the bucket's summary (its last, greatest or first value).
+    The summaries are read back from the window's output, which is already
+    partitioned by (key, bucket), so the input is shuffled once; the carry
+    across buckets is a window over one row per (key, bucket).
+
     ``bucket`` must not decrease along ``order`` within a key, and key
     columns must not be null.
     """
     values = {f"__seg_v{j}": s.value for j, s in enumerate(scans)}
     df = df.withColumns({_B: bucket, **values})
     inner = Window.partitionBy(*keys, _B).orderBy(*order)
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     outer = Window.partitionBy(*keys).orderBy(_B)
-    order_key = F.struct(*[F.col(c) for c in order])
-    local, per_bucket, carry, combine = {}, [], [], {}
+    local, summary, per_bucket, carry, combine = {}, {}, [], [], {}
     for j, s in enumerate(scans):
-        v, agg, loc, car = f"__seg_v{j}", f"__seg_a{j}", f"__seg_l{j}", f"__seg_c{j}"
-        present = F.when(F.col(v).isNotNull(), order_key)
+        v, sm, car = f"__seg_v{j}", f"__seg_s{j}", f"__seg_c{j}"
+        loc = f"__seg_l{j}"
         if s.mode == "next":
             local[loc] = F.first(v, ignorenulls=True).over(inner.rowsBetween(1, Window.unboundedFollowing))
-            per_bucket.append(F.min_by(F.col(v), present).alias(agg))
-            carry.append(F.first(agg, ignorenulls=True).over(outer.rowsBetween(1, Window.unboundedFollowing)).alias(car))
+            summary[sm] = F.first(v, ignorenulls=True).over(whole)
+            carry.append(F.first(sm, ignorenulls=True).over(outer.rowsBetween(1, Window.unboundedFollowing)).alias(car))
         elif s.mode in ("last", "max"):
             end = Window.currentRow if s.inclusive else -1
             frame = inner.rowsBetween(Window.unboundedPreceding, end)
             before = outer.rowsBetween(Window.unboundedPreceding, -1)
             if s.mode == "last":
                 local[loc] = F.last(v, ignorenulls=True).over(frame)
-                per_bucket.append(F.max_by(F.col(v), present).alias(agg))
-                carry.append(F.last(agg, ignorenulls=True).over(before).alias(car))
+                summary[sm] = F.last(v, ignorenulls=True).over(whole)
+                carry.append(F.last(sm, ignorenulls=True).over(before).alias(car))
             else:
                 local[loc] = F.max(v).over(frame)
-                per_bucket.append(F.max(v).alias(agg))
-                carry.append(F.max(agg).over(before).alias(car))
+                summary[sm] = F.max(v).over(whole)
+                carry.append(F.max(sm).over(before).alias(car))
         else:
             raise ValueError(s.mode)
+        per_bucket.append(F.first(sm).alias(sm))
         combine[s.out] = F.greatest(F.col(loc), F.col(car)) if s.mode == "max" else F.coalesce(F.col(loc), F.col(car))
-    carried = df.groupBy(*keys, _B).agg(*per_bucket).select(*keys, _B, *carry)
-    scanned = df.withColumns(local).join(carried, [*keys, _B], "left")
-    drop = [_B, *values, *local, *[f"__seg_c{j}" for j in range(len(scans))]]
+    windowed = df.withColumns({**local, **summary})
+    carried = windowed.groupBy(*keys, _B).agg(*per_bucket).select(*keys, _B, *carry)
+    scanned = windowed.join(carried, [*keys, _B], "left")
+    drop = [_B, *values, *local, *summary, *[f"__seg_c{j}" for j in range(len(scans))]]
     return scanned.withColumns(combine).drop(*drop)
 
 
