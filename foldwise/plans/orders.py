@@ -109,9 +109,10 @@ def late_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _orders_with_buyer_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _orders_with_buyer_state(spark: SparkSession, tables_dir: str, changelog: DataFrame | None = None) -> DataFrame:
     """Orders with ``buyer``: the buyer's changelog state at the order's time (null if none)."""
-    changelog = user_changelog(spark, tables_dir)
+    if changelog is None:
+        changelog = user_changelog(spark, tables_dir)
     return asof_lookup(
         orders(spark, tables_dir),
         "userId",
@@ -139,9 +140,10 @@ def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that enrichment drops, with the reason no live buyer was found."""
-    state = _orders_with_buyer_state(spark, tables_dir)
+    changelog = user_changelog(spark, tables_dir)
+    state = _orders_with_buyer_state(spark, tables_dir, changelog)
     missed = state.where(F.col("buyer").isNull() | F.col("buyer.deleted"))
-    known = user_changelog(spark, tables_dir).select(F.col("id").alias("userId")).distinct().withColumn("known", F.lit(True))
+    known = changelog.select(F.col("id").alias("userId")).distinct().withColumn("known", F.lit(True))
     reason = (
         F.when(F.col("buyer").isNotNull(), F.lit("deleted"))
         .when(F.col("known").isNotNull(), F.lit("not_yet_created"))
