@@ -100,10 +100,15 @@ def persisted_users(events: DataFrame) -> DataFrame:
 
 
 def persist_users_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the user table, the quarantine of refused records and the count of skipped types."""
-    records = ev.with_json_event(ev.json_records(spark, tables_dir))
+    """Write the user table, the quarantine of refused records and the count of skipped types.
+
+    The topic is parsed once into a table of routed records below ``out_dir``;
+    the three outputs are read from it, so no record is parsed twice.
+    """
+    paths = {k: os.path.join(out_dir, k) for k in ("records", "users", "quarantine", "skipped")}
+    ev.with_json_event(ev.json_records(spark, tables_dir)).write.mode("overwrite").parquet(paths["records"])
+    records = spark.read.parquet(paths["records"])
     events = ev.json_events(records)
-    paths = {k: os.path.join(out_dir, k) for k in ("users", "quarantine", "skipped")}
     persisted_users(events).write.mode("overwrite").parquet(paths["users"])
     json_rejects_from(records).drop("timestamp").write.mode("overwrite").parquet(paths["quarantine"])
     skipped = records.where(F.col("event_type").isNotNull() & ~F.col("event_type").isin("UserCreated", "UserValidated"))

@@ -19,6 +19,7 @@ from foldwise.functions.text import record_position, timestamp_literal, utf8_byt
 from foldwise.operators import changelog as cl
 from foldwise.operators import reminders as rm
 from foldwise.plans import events as ev
+from foldwise.plans.rejects import avro_rejects
 from foldwise.sources import sinks
 from foldwise.sources.topics import table_path
 from foldwise.sources.workspace import fresh_dir
@@ -129,8 +130,6 @@ def materialize_user_state_job(spark: SparkSession, tables_dir: str, out_dir: st
         paths["topic"],
         order=["partition", "offset"],
     )
-    from foldwise.plans.rejects import avro_rejects
-
     avro_rejects(spark, tables_dir).write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
@@ -290,9 +289,14 @@ def avro_unknown_validations(events: DataFrame) -> DataFrame:
 
 
 def persist_users_avro_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the Avro sign-up flow's user table, its rejects and its count of skipped types."""
-    events = ev.decode_user_topic(spark, tables_dir)
-    paths = {k: os.path.join(out_dir, k) for k in ("users", "quarantine", "skipped")}
+    """Write the Avro sign-up flow's user table, its rejects and its count of skipped types.
+
+    The topic is decoded once into an event table below ``out_dir``; the
+    outputs are read from it.
+    """
+    paths = {k: os.path.join(out_dir, k) for k in ("events", "users", "quarantine", "skipped")}
+    ev.decode_user_topic(spark, tables_dir).write.mode("overwrite").parquet(paths["events"])
+    events = spark.read.parquet(paths["events"])
     persist_avro_users(events).write.mode("overwrite").parquet(paths["users"])
     avro_unknown_validations(events).select(
         "partition", "offset", F.lit("unknown_user").alias("reason"),
