@@ -153,11 +153,15 @@ def _varint(value: Column, pos: Column, max_bytes: int, body) -> Column:
         return _let(F.when(n <= avail, n), with_n)
 
     if len(widths) == 1:
-        return _let(_window(value, pos, widths[0]), lambda w: with_windows([w]))
-    return _let(
-        _window(value, pos, widths[0]),
-        lambda w0: _let(_window(value, pos + F.lit(5), widths[1]), lambda w1: with_windows([w0, w1])),
-    )
+        general = _let(_window(value, pos, widths[0]), lambda w: with_windows([w]))
+    else:
+        general = _let(
+            _window(value, pos, widths[0]),
+            lambda w0: _let(_window(value, pos + F.lit(5), widths[1]), lambda w1: with_windows([w0, w1])),
+        )
+    # Most varints (string lengths below 64 bytes, small numbers) are one byte.
+    first = F.when(avail >= F.lit(1), F.conv(F.hex(value.substr(pos, F.lit(1))), 16, 10).cast("bigint"))
+    return _let(first, lambda b: F.when(b < F.lit(128), body(F.lit(1), b)).otherwise(general))
 
 
 def _unzigzag(u: Column) -> Column:
