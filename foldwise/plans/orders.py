@@ -98,8 +98,7 @@ def orders_per_user_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closed_daily_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final daily counts: only days that stream time (the latest order time) has passed."""
-    o = orders(spark, tables_dir)
-    return daily.closed_days(daily.daily_counts(o, "userId"), o)
+    return daily.closed_day_counts(orders(spark, tables_dir), "userId")
 
 
 def late_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def test_daily_windows_close_at_midnight(spark):
     ]
     for events, want in cases:
         df = _orders_df(spark, [(e.split("@")[0], int(e.split("@")[1])) for e in events])
-        closed = daily.closed_days(daily.daily_counts(df, "userId"), df)
+        closed = daily.closed_day_counts(df, "userId")
         assert [c for c in _counts(closed) if c[0] != "tick"] == want
 
 
