@@ -26,7 +26,7 @@ from foldwise.sources.workspace import fresh_dir
 ORDER_COLUMNS = ["partition", "offset", "ts", "date", "id", "userId", "productId"]
 
 
-# Reference SQL (DuckDB) for dedupe_redelivered_records over the raw order topic.
+# dedupe_redelivered_records stated in DuckDB SQL over the raw order topic, used as a test oracle.
 DEDUPE_REDELIVERED_RECORDS_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_topic)
 SELECT "partition", min("offset") AS "offset", key, "timestamp", count(*) AS copies

@@ -38,7 +38,7 @@ USER_PATH = r"^/users/([^/]+)$"
 EVENT_COLUMNS = ["kind", "id", "firstName", "lastName", "emailAddress", "validated"]
 
 
-# Reference SQL (DuckDB) for the request-log queries that need no JSON parsing.
+# Request-log queries that need no JSON parsing, stated in DuckDB SQL, used as test oracles.
 USER_PROJECTIONS_SQL = """
 SELECT id, first_name AS firstName, last_name AS lastName, email_address AS emailAddress,
        is_validated AS validated

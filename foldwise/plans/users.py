@@ -28,7 +28,7 @@ SNAPSHOT_TIME = _dt.datetime(2026, 4, 2, tzinfo=_dt.timezone.utc)
 STORE_COLUMNS = ["id", "first_name", "last_name", "email_address", "is_validated"]
 
 
-# Reference SQL (DuckDB) for latest_by_timestamp over the raw Avro user topic.
+# latest_by_timestamp stated in DuckDB SQL over the raw Avro user topic, used as a test oracle.
 LATEST_BY_TIMESTAMP_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_topic_avro WHERE key IS NOT NULL),
 ranked AS (

@@ -1,4 +1,4 @@
-"""Plain-Python models of the jobs, row by row, used as brute-force references in tests."""
+"""Plain-Python models of the jobs, row by row, used as brute-force checks in tests."""
 
 from __future__ import annotations
 
