@@ -23,7 +23,7 @@ from foldwise.sources.topics import empty_headers, header_value, single_header
 from foldwise.sources.workspace import fresh_dir
 
 
-# The same result stated in DuckDB SQL over the raw topic table, used as a test oracle.
+# route_by_event_type stated in DuckDB SQL over the raw topic table, used as a test oracle.
 ROUTE_BY_EVENT_TYPE_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_topic_json),
 t AS (
