@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import avro
-from foldwise.functions.text import record_position, timestamp_literal, utf8_bytes, utf8_text, uuid_from
+from foldwise.functions.text import record_position, timestamp_literal, utc_day, utf8_bytes, utf8_text, uuid_from
 from foldwise.operators import changelog as cl
 from foldwise.operators import reminders as rm
 from foldwise.plans import events as ev
@@ -334,3 +334,14 @@ def avro_topic_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select(
         "topic", "partition", "offset", F.col("g.record_name").alias("record_name"), F.inline(F.col("g.fields"))
     )
+
+
+def user_lifecycle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applied user events per UTC day and kind, for monitoring sign-up health.
+
+    Only events the changelog applied count: a refused validation is not a
+    validation.  Columns: date, kind, events.
+    """
+    decoded = ev.decode_user_topic(spark, tables_dir).where(F.col("key").isNotNull())
+    applied = decoded.join(cl.fold_changelog(decoded).select("partition", "offset"), ["partition", "offset"], "left_semi")
+    return applied.groupBy(utc_day(F.col("timestamp")).alias("date"), "kind").agg(F.count(F.lit(1)).alias("events"))

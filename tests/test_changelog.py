@@ -88,3 +88,17 @@ def test_validated_users_keep_trailing_space(spark):
     c = spark.createDataFrame(rows, schema)
     got = cl.validated_states(c).select("id", cl.full_name(F.col("firstName"), F.col("lastName")).alias("n")).collect()
     assert sorted(map(tuple, got)) == [("A", "first-name last-name"), ("B", "Solo ")]
+
+
+def test_lifecycle_summary_counts_applied_events(spark, odd):
+    events = model.user_events(_raw(spark, odd))
+    rows, _ = model.changelog(events)
+    applied = {(r[1], r[2]) for r in rows}
+    want = {}
+    for e in events:
+        if (e["partition"], e["offset"]) in applied:
+            ts = e["ts"] if e["ts"].tzinfo is None else e["ts"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+            key = (ts.date(), e["kind"])
+            want[key] = want.get(key, 0) + 1
+    got = {(r["date"], r["kind"]): r["events"] for r in users.user_lifecycle_summary(spark, odd).collect()}
+    assert got == want
