@@ -19,14 +19,14 @@ _BASE = 0x9E3779B97F4A7C15
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about BLOCK_BYTES of text; a longer text is a slice of its own."""
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about `size` bytes of text (or values, for a list column); a longer row is its own slice."""
     for batch in batches:
         if batch.num_rows:
             offsets = _offsets(batch.column(column))
             row = 0
             while row < batch.num_rows:
-                stop = max(row + 1, int(np.searchsorted(offsets[1:], offsets[row] + BLOCK_BYTES, side="right")))
+                stop = max(row + 1, int(np.searchsorted(offsets[1:], offsets[row] + size, side="right")))
                 yield batch.slice(row, stop - row)
                 row = stop
 
@@ -50,6 +50,14 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + (((data - np.uint8(65)) < 26).view(np.uint8) << 5)
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """values[start : start + size] of every span, one after the other."""
+    ends = np.cumsum(sizes)
+    places = np.repeat(starts - ends + sizes, sizes)
+    places += np.arange(len(places))
+    return values[places]
+
+
 @dataclass
 class Words:
     """Words of a block: byte spans, and the index of each text's first word (one entry more than texts)."""
