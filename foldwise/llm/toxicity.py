@@ -32,7 +32,7 @@ SPACED = 4
 PREFIXES = (4, 5)
 #: Labelled rows of each class that are learned from.
 ROWS_OF_CLASS = 10_000
-MIN_DOCUMENTS = 3
+MIN_DOCUMENTS = 2
 
 
 @dataclass
