@@ -23,8 +23,8 @@ EMPTY = "0" * PART_DIGITS
 
 
 def terms(text: Column) -> Column:
-    """Hashes of a text's distinct lower-cased words; a null text has none."""
-    found = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[\\x20\\x09-\\x0D]+"), "")
+    """Hashes of a text's distinct lower-cased runs between spaces; a null text has none."""
+    found = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), " "), "")
     return F.array_distinct(F.transform(found, lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << TERM_BITS) - 1)).cast("int")))
 
 
@@ -69,8 +69,9 @@ def _field(term: Column, low: int, bits: int) -> Column:
 
 def _part(level: str, low: int, bits: int, number: int) -> Column:
     """Digits of the hash of a level's sorted terms in one part."""
-    joined = F.array_join(F.filter(level, lambda t: _field(t, low, bits) == number).cast("array<string>"), " ")
-    return F.regexp_replace(F.substring(F.sha1(joined), 1, PART_DIGITS), "^da39a3ee$", EMPTY)
+    mine = F.filter(level, lambda t: _field(t, low, bits) == number)
+    digits = F.substring(F.lpad(F.hex(F.xxhash64(mine)), 16, "0"), 17 - PART_DIGITS, PART_DIGITS)
+    return F.when(F.size(mine) == 0, EMPTY).otherwise(digits)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -28,9 +28,9 @@ def normal_words(text: Column) -> Column:
 
 
 def bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
+    """Distinct pairs of neighbouring words, as hashes."""
     following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(following)), following, lambda a, b: F.xxhash64(a, b)))
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None, least: float = LEAST_DICE) -> DataFrame:
@@ -48,19 +48,20 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     table = spark.createDataFrame(templates, "license string, text string").select("license", bigrams(normal_words(F.col("text"))).alias("pairs"))
     known = [(r["license"], r["pairs"]) for r in table.collect() if r["pairs"]]
     narrow, wide = least / (2 - least), (2 - least) / least
-    shortest, longest = min(len(p) for _, p in known) * narrow, max(len(p) for _, p in known) * wide
+    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    paired = lines.select("doc_id", F.transform(F.array(normal_words(F.col("line"))), bigrams)[0].alias("pairs"))
+    any_pair = F.array(*map(F.lit, sorted({p for _, pairs in known for p in pairs})))
+    paired = paired.where(F.arrays_overlap("pairs", any_pair))
 
-    lines = docs.select("doc_id", F.explode(F.split("text", r"[\r\n]+")).alias("line"))
-    words = lines.select("doc_id", normal_words(F.col("line")).alias("words")).where(F.size("words").between(shortest + 1, 2 * longest + 1))
-    paired = words.select("doc_id", bigrams(F.col("words")).alias("pairs")).withColumn("size", F.size("pairs"))
-
-    def dice(pairs: list[str]) -> Column:
+    def dice(pairs: list[int]) -> Column:
         shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        return F.when(F.col("size").between(len(pairs) * narrow, len(pairs) * wide), 2 * shared / (F.col("size") + len(pairs))).otherwise(0.0)
+        size = F.size("pairs")
+        return F.when(size.between(len(pairs) * narrow, len(pairs) * wide), 2 * shared / (size + len(pairs))).otherwise(0.0)
 
     scores = F.array(*[F.struct((-dice(pairs)).alias("rank"), F.lit(name).alias("license")) for name, pairs in known])
-    best = paired.select("doc_id", F.array_min(scores).alias("best")).where(F.col("best.rank") <= -least)
-    return best.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max(-F.col("best.rank")).alias("dice"), F.count("*").alias("lines"))
+    best = paired.select("doc_id", F.array_min(scores).alias("best")).select("doc_id", "best.license", (-F.col("best.rank")).alias("dice"))
+    found = best.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"), F.count_if(F.col("dice") >= least).alias("lines"))
+    return found.where(F.col("dice") >= least)
 
 
 def license_matches(spark: SparkSession, tables: str) -> DataFrame:
