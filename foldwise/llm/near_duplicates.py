@@ -58,12 +58,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = stored(texts.mapInArrow(lambda batches: _sketch(batches, shingle_words), SKETCH), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
     members = sketches.join(classes, ["set_a", "set_b"], "left")
-    heads = members.where("doc_id = class_id").select("doc_id", "bands", "signature")
+    heads = stored(members.where("doc_id = class_id").select("doc_id", "bands", "signature"), "heads")
+    buckets = stored(_shared_buckets(heads), "buckets")
 
     least = percent / 100 - MARGIN
-    first = stored(_likely(_to_bucket_ends(heads), heads, least), "candidates")
+    first = stored(_likely(_to_bucket_ends(buckets), heads, least), "candidates")
     close = connected_components(first.where(F.col("likeness") >= SURE))
-    second = _likely(_between_groups(heads, close), heads, least)
+    second = _likely(_between_groups(buckets, close), heads, least)
     candidates = stored(first.union(second).select("a", "b").distinct(), "candidates")
     links = stored(_confirmed(candidates, texts, shingle_words, percent), "links")
     groups = connected_components(links)
@@ -81,23 +82,31 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), shingle_words=2)
 
 
-def _to_bucket_ends(heads: DataFrame) -> DataFrame:
+def _shared_buckets(heads: DataFrame) -> DataFrame:
+    """(band, doc_id, low, high) of every bucket with more than one member."""
     buckets = heads.select("doc_id", F.explode("bands").alias("band"))
     ends = buckets.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    pairs = buckets.join(ends, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other"))
-    return _ordered(pairs.where("doc_id <> other"))
+    return buckets.join(ends, "band")
 
 
-def _between_groups(heads: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no group, with one member for each slot of the bucket."""
-    group = F.coalesce("component", "doc_id").alias("group")
-    buckets = heads.select("doc_id", F.explode("bands").alias("band")).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", group)
-    mixed = buckets.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    buckets = stored(buckets.join(mixed, "band"), "buckets")
-    slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(SLOTS))
-    others = buckets.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("doc_id", "group")).alias("o"))
-    others = others.select("band", F.col("o.doc_id").alias("other"), F.col("o.group").alias("other_group"))
-    return _ordered(buckets.join(others, (buckets.band == others.band) & (F.col("group") != F.col("other_group"))))
+def _to_bucket_ends(buckets: DataFrame) -> DataFrame:
+    return _ordered(buckets.select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id <> other"))
+
+
+def _between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but no group, with one member for each slot of the bucket.
+
+    Members of the group that a random member belongs to, mostly the largest,
+    wait to be found by the others.
+    """
+    named = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = stored(named.select("band", "doc_id", F.coalesce("component", "doc_id").alias("group")), "members")
+    main = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band"), "group")).alias("main")).select("band", "main.group")
+    seeking = members.join(main.withColumnRenamed("group", "main"), "band").where(F.col("group") != F.col("main"))
+    slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(SLOTS)).alias("slot")
+    others = members.groupBy("band", slot).agg(F.min(F.struct("doc_id", "group")).alias("o"))
+    others = others.select(F.col("band").alias("in_band"), F.col("o.doc_id").alias("other"), F.col("o.group").alias("other_group"))
+    return _ordered(seeking.join(others, (F.col("band") == F.col("in_band")) & (F.col("group") != F.col("other_group"))))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -126,7 +135,8 @@ def _differing(x: Column, y: Column) -> Column:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs that reach the similarity on their full shingle sets."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Nothing bounds how many ids are named, so they are merged with the texts at every size.
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     sets = stored(
         texts.join(named, "doc_id", "left_semi").mapInArrow(lambda batches: _sets(batches, shingle_words), "doc_id long, shingles array<long>"),
         "shingles",
