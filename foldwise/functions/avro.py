@@ -24,8 +24,6 @@ from foldwise.functions.text import utf8_text
 
 SUPPORTED_TYPES = ("string", "boolean", "int", "long", "date")
 FRAME_BYTES = 5
-# Largest registry we are willing to read as planning metadata.
-MAX_REGISTRY_SCHEMAS = 10_000
 
 
 @dataclass(frozen=True)
@@ -81,16 +79,13 @@ def registry_schemas(registry: DataFrame, record_names: list[str] | None = None)
     """Read the registry as planning metadata.
 
     The registry holds one row per schema version, independent of the data
-    volume; its size is checked before it is brought to the driver.
+    volume.
     """
     rows = registry.select("schema_id", "record_name", "schema")
     if record_names is not None:
         rows = rows.where(F.col("record_name").isin(list(record_names)))
-    rows = rows.limit(MAX_REGISTRY_SCHEMAS + 1).collect()
-    if len(rows) > MAX_REGISTRY_SCHEMAS:
-        raise ValueError(f"schema registry holds more than {MAX_REGISTRY_SCHEMAS} schemas")
     out = []
-    for r in rows:
+    for r in rows.collect():
         s = parse_schema(r["schema_id"], r["record_name"], r["schema"])
         if s is not None:
             out.append(s)
@@ -109,9 +104,12 @@ def schema_by_name(schemas: list[AvroSchema], simple_name: str) -> AvroSchema:
 
 
 def frame_schema_id(value: Column) -> Column:
-    """Schema id of a framed value, or null when the value is not framed."""
+    """Schema id of a framed value, or null when the value is not framed.
+
+    The id is an unsigned 32-bit number, so it is kept as a bigint.
+    """
     framed = (F.octet_length(value) >= FRAME_BYTES) & (F.substring(value, 1, 1) == F.unhex(F.lit("00")))
-    return F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint").cast("int"))
+    return F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint"))
 
 
 def _let(value: Column, body) -> Column:

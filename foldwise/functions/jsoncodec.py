@@ -18,12 +18,16 @@ NAME_FIELDS = ["firstName", "lastName", "emailAddress"]
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON object, else null.
 
-    Duplicate keys and text after the object are refused.
+    White space around the object is allowed; duplicate keys and other text
+    after it are refused.  The text is parsed as the first element of an array
+    whose second is its own digest: text that ends early or runs on cannot
+    leave the digest in second place.
     """
-    parsed = F.try_parse_json(text)
+    digest = F.sha2(text, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    parsed = F.try_variant_get(pair, "$[0]", "variant")
     is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT<"))
-    ends_closed = F.endswith(F.rtrim(text), F.lit("}"))
-    return F.when(is_object & ends_closed, parsed)
+    return F.when(is_object & (F.try_variant_get(pair, "$[1]", "string") == digest), parsed)
 
 
 def json_type(obj: Column, name: str) -> Column:

@@ -60,14 +60,17 @@ def segmented_scans(df: DataFrame, keys: list[str], order: list[str], bucket: Co
     inner = Window.partitionBy(*keys, _B).orderBy(*order)
     whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     outer = Window.partitionBy(*keys).orderBy(_B)
+    # "next" scans read backwards, so their frames grow row by row instead of being summed up anew for each row.
+    inner_back = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).desc() for c in order])
+    outer_back = Window.partitionBy(*keys).orderBy(F.col(_B).desc())
     local, summary, per_bucket, carry, combine = {}, {}, [], [], {}
     for j, s in enumerate(scans):
         v, sm, car = f"__seg_v{j}", f"__seg_s{j}", f"__seg_c{j}"
         loc = f"__seg_l{j}"
         if s.mode == "next":
-            local[loc] = F.first(v, ignorenulls=True).over(inner.rowsBetween(1, Window.unboundedFollowing))
+            local[loc] = F.last(v, ignorenulls=True).over(inner_back.rowsBetween(Window.unboundedPreceding, -1))
             summary[sm] = F.first(v, ignorenulls=True).over(whole)
-            carry.append(F.first(sm, ignorenulls=True).over(outer.rowsBetween(1, Window.unboundedFollowing)).alias(car))
+            carry.append(F.last(sm, ignorenulls=True).over(outer_back.rowsBetween(Window.unboundedPreceding, -1)).alias(car))
         elif s.mode in ("last", "max"):
             end = Window.currentRow if s.inclusive else -1
             frame = inner.rowsBetween(Window.unboundedPreceding, end)

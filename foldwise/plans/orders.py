@@ -55,31 +55,27 @@ def order_quarantine(records: DataFrame, order_ids: list[int]) -> DataFrame:
 def land_orders_job(spark: SparkSession, tables_dir: str, table: str, quarantine: str) -> None:
     """Append the order records not landed yet to a date-partitioned table; quarantine the rest.
 
-    A rerun lands only offsets above each partition's high-water mark in the
-    table, so it never adds a record twice.  The marks are one row per topic
-    partition.
+    A rerun adds only the records that the table or the quarantine does not
+    hold yet, each judged by its own rows.  A file that arrives late with low
+    offsets is landed, and a quarantine whose write failed is made good.
     """
     schemas = ev.schemas_named(ev.read_registry(spark, tables_dir), ev.ORDER_RECORDS)
-    records = ev.order_records(spark, tables_dir)
-    landed_marks = None
-    for path in (table, quarantine):
-        if sinks.exists(spark, path):
-            marks = spark.read.parquet(path).groupBy("partition").agg(F.max("offset").alias("mark"))
-            landed_marks = marks if landed_marks is None else landed_marks.unionByName(marks)
-    if landed_marks is not None:
-        marks = landed_marks.groupBy("partition").agg(F.max("mark").alias("mark"))
-        # One row per topic partition: a size fixed by the topic, not the data.
-        records = records.join(F.broadcast(marks), "partition", "left").where(
-            F.col("mark").isNull() | (F.col("offset") > F.col("mark"))
-        ).drop("mark")
-    decoded = avro.with_avro_decoded(records, "value", schemas, "o")
+    decoded = avro.with_avro_decoded(ev.order_records(spark, tables_dir), "value", schemas, "o")
     o = F.col("o")
     good = decoded.where(o.isNotNull()).select(
         "partition", "offset", F.col("timestamp").alias("ts"), utc_day(F.col("timestamp")).alias("date"),
         o["id"].alias("id"), o["userId"].alias("userId"), o["productId"].alias("productId"),
     )
-    good.write.mode("append").partitionBy("date").parquet(table)
-    order_quarantine(decoded, [s.schema_id for s in schemas]).write.mode("append").parquet(quarantine)
+    bad = order_quarantine(decoded, [s.schema_id for s in schemas])
+    _not_in(good, table, ["date", "partition", "offset"]).write.mode("append").partitionBy("date").parquet(table)
+    _not_in(bad, quarantine, ["partition", "offset"]).write.mode("append").parquet(quarantine)
+
+
+def _not_in(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Rows whose keys the table at ``path`` lacks; all rows while there is no table."""
+    if not sinks.exists(rows.sparkSession, path):
+        return rows
+    return rows.join(rows.sparkSession.read.parquet(path).select(*keys), keys, "left_anti").select(rows.columns)
 
 
 def land_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ from foldwise.sources import sinks
 from foldwise.sources.topics import single_header, table_path
 from foldwise.sources.workspace import fresh_dir
 
-VALIDATE_PATH = r"^/users/([^/]+)/validate$"
-USER_PATH = r"^/users/([^/]+)$"
+VALIDATE_PATH = r"^/users/([^/]+)/validate\z"
+USER_PATH = r"^/users/([^/]+)\z"
 EVENT_COLUMNS = ["kind", "id", "firstName", "lastName", "emailAddress", "validated"]
 
 

@@ -85,10 +85,10 @@ def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record position; an export's identical copies count once.
 
     Rows equal in position are whole copies, so any one of them stands for the
-    record.  This is a hash aggregate on the position with a map-side partial
-    step, so repeated exports collapse before the shuffle.
+    record.  Comparing whole rows needs no sort: it is a hash aggregate with a
+    map-side partial step, so repeated exports collapse before the shuffle.
     """
-    return records.dropDuplicates(POSITION)
+    return records.distinct()
 
 
 def header_value(headers: Column, name: str) -> Column:

@@ -65,19 +65,32 @@ def _counts(df):
     return sorted((r["id"], r["date"].toordinal() - dt.date(1970, 1, 1).toordinal(), r["orderCount"]) for r in df.collect())
 
 
-def test_daily_windows_close_at_midnight(spark):
-    # Orders at midnight n days after the epoch; "tick" only advances time.
-    cases = [
-        (["A@0", "tick@1"], [("A", 0, 1)]),
-        (["A@0", "A@0", "tick@1"], [("A", 0, 2)]),
-        (["A@0", "A@0", "tick@1", "A@1", "A@1", "A@1", "tick@2"], [("A", 0, 2), ("A", 1, 3)]),
-        (["A@0", "A@0", "B@0", "tick@1"], [("A", 0, 2), ("B", 0, 1)]),
-        (["A@0", "A@0", "B@0", "tick@1", "A@1", "B@1", "B@1", "tick@2"], [("A", 0, 2), ("A", 1, 1), ("B", 0, 1), ("B", 1, 2)]),
+def test_a_day_closes_once_any_order_reaches_its_end(spark):
+    day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    midnight, instant = day + dt.timedelta(days=1), dt.timedelta(microseconds=1)
+    rows = [
+        ("late", day + dt.timedelta(hours=9)),
+        ("early", midnight - instant),
+        ("early", midnight),
+        ("other", midnight + dt.timedelta(hours=30)),
+        ("late", day + dt.timedelta(hours=10)),
     ]
-    for events, want in cases:
-        df = _orders_df(spark, [(e.split("@")[0], int(e.split("@")[1])) for e in events])
-        closed = daily.closed_day_counts(df, "userId")
-        assert [c for c in _counts(closed) if c[0] != "tick"] == want
+    placed = spark.createDataFrame([(0, n, ts, who) for n, (who, ts) in enumerate(rows)], "partition int, offset bigint, ts timestamp, userId string")
+    got = {tuple(r) for r in daily.closed_day_counts(placed, "userId").collect()}
+    assert got == {("late", dt.date(2026, 3, 1), 2), ("early", dt.date(2026, 3, 1), 1), ("early", dt.date(2026, 3, 2), 1)}
+    assert daily.closed_day_counts(placed.where(F.col("ts") < F.lit(midnight)), "userId").count() == 0
+
+
+def test_landing_again_adds_what_either_output_lacks(spark, odd, scratch):
+    table, quarantine = f"{scratch}/orders", f"{scratch}/quarantine"
+    orders.land_orders_job(spark, odd, table, quarantine)
+    landed, refused = (spark.read.parquet(p) for p in (table, quarantine))
+    want = landed.count(), refused.count()
+    low, kept = f"{scratch}/without_low", f"{scratch}/half"
+    landed.where("offset > 20").write.partitionBy("date").parquet(low)
+    refused.where("offset % 2 = 0").write.parquet(kept)
+    orders.land_orders_job(spark, odd, low, kept)
+    assert (spark.read.parquet(low).count(), spark.read.parquet(kept).count()) == want
 
 
 def test_late_records_use_the_partition_stream_time(spark):
