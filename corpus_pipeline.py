@@ -18,8 +18,8 @@ from foldwise.llm.quality import fit_quality, score_quality
 from foldwise.llm.repeated_passages import remove_repeated_passages
 from foldwise.llm.store import stored
 
-#: A text is rejected when its neighbours' votes are this clearly against it, so that doubtful texts stay.
-LEAST_QUALITY = 0.3
+#: A text is rejected when most of its neighbours' votes are against it; texts that resemble nothing stay.
+LEAST_QUALITY = 0.5
 PASSAGE_WORDS = 50
 
 
