@@ -5,8 +5,8 @@ would compare every probe of a key with every state of that key.  Instead,
 probes and states are put in one frame, ordered by time (states before probes
 at the same instant, then by the state's offset), and the last non-null state
 is carried forward to each probe: linear in the rows, with no pairs.  The scan
-is bucketed by event time, so a hot key's probes (a wholesale buyer's
-orders) are spread over many tasks.
+of a hot key (a wholesale buyer's orders) is bucketed by event time, so its
+probes are spread over many tasks; any other key is one bucket.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.segmented import segmented_scan, time_bucket
 
-# Event time per scan bucket: one hour.
+# Event time per scan bucket of a hot key: one hour.
 DEFAULT_BUCKET_MICROS = 3_600 * 1_000_000
+# A key with more rows than this is hot.
+DEFAULT_HOT_ROWS = 100_000
 
 
 def asof_lookup(
@@ -31,12 +33,15 @@ def asof_lookup(
     state_value: Column,
     out: str,
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Add ``out`` to each probe: ``state_value`` of the state row of the same key
     with the greatest (``state_ts``, ``state_order``) among those with
     ``state_ts`` at or before the probe's ``probe_ts``; null when there is none.
 
-    Probes with a null key get null.
+    Probes with a null key get null.  Keys with more than ``hot_rows`` rows are
+    scanned in buckets of ``bucket_micros``; the result is the same for every
+    value of both.
     """
     probe_cols = probes.columns
     p = probes.select(
@@ -54,11 +59,13 @@ def asof_lookup(
         state_value.alias("__sv"),
     )
     both = p.where(F.col("__k").isNotNull()).unionByName(s, allowMissingColumns=True)
+    hot = both.groupBy("__k").count().where(F.col("count") > F.lit(hot_rows)).select("__k", F.lit(True).alias("__hot"))
+    in_time = F.floor(F.col("__t") / F.lit(bucket_micros)).cast("bigint")
     scanned = segmented_scan(
-        both,
+        both.join(hot, "__k", "left"),
         ["__k"],
         ["__t", "__rank", "__so"],
-        F.floor(F.col("__t") / F.lit(bucket_micros)).cast("bigint"),
+        F.when(F.col("__hot"), in_time).otherwise(F.lit(0).cast("bigint")),
         F.col("__sv"),
         out,
         "last",

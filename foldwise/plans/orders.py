@@ -19,9 +19,9 @@ from foldwise.functions.text import record_position, utc_day, utf8_bytes
 from foldwise.operators import daily
 from foldwise.operators.asof import asof_lookup
 from foldwise.plans import events as ev
-from foldwise.plans.users import user_changelog
+from foldwise.plans.users import stored_changelog
 from foldwise.sources import sinks
-from foldwise.sources.workspace import fresh_dir
+from foldwise.sources.workspace import fresh_dir, stored
 
 ORDER_COLUMNS = ["partition", "offset", "ts", "date", "id", "userId", "productId"]
 
@@ -99,17 +99,15 @@ def closed_daily_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that arrive after their day was closed by their partition's stream time."""
-    return daily.late_records(orders(spark, tables_dir)).select(
+    return daily.late_records(stored(orders(spark, tables_dir), "orders")).select(
         "partition", "offset", "id", "userId", "ts", "stream_ts"
     )
 
 
-def _orders_with_buyer_state(spark: SparkSession, tables_dir: str, changelog: DataFrame | None = None) -> DataFrame:
+def _orders_with_buyer_state(spark: SparkSession, tables_dir: str, changelog: DataFrame) -> DataFrame:
     """Orders with ``buyer``: the buyer's changelog state at the order's time (null if none)."""
-    if changelog is None:
-        changelog = user_changelog(spark, tables_dir)
     return asof_lookup(
-        orders(spark, tables_dir),
+        stored(orders(spark, tables_dir), "orders"),
         "userId",
         "ts",
         changelog,
@@ -130,12 +128,12 @@ def enriched(with_state: DataFrame) -> DataFrame:
 
 def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the e-mail its buyer had at the order's time; orders without a live buyer dropped."""
-    return enriched(_orders_with_buyer_state(spark, tables_dir))
+    return enriched(_orders_with_buyer_state(spark, tables_dir, stored_changelog(spark, tables_dir)))
 
 
 def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that enrichment drops, with the reason no live buyer was found."""
-    changelog = user_changelog(spark, tables_dir)
+    changelog = stored_changelog(spark, tables_dir)
     state = _orders_with_buyer_state(spark, tables_dir, changelog)
     missed = state.where(F.col("buyer").isNull() | F.col("buyer.deleted"))
     known = changelog.select(F.col("id").alias("userId")).distinct().withColumn("known", F.lit(True))

@@ -22,7 +22,7 @@ from foldwise.plans import events as ev
 from foldwise.plans.rejects import avro_rejects
 from foldwise.sources import sinks
 from foldwise.sources.topics import table_path
-from foldwise.sources.workspace import fresh_dir
+from foldwise.sources.workspace import fresh_dir, stored
 
 SNAPSHOT_TIME = _dt.datetime(2026, 4, 2, tzinfo=_dt.timezone.utc)
 STORE_COLUMNS = ["id", "first_name", "last_name", "email_address", "is_validated"]
@@ -49,8 +49,16 @@ def avro_topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every applied user event as the full state after it, deletions included."""
-    return cl.fold_changelog(ev.decode_user_topic(spark, tables_dir))
+    """Every applied user event as the full state after it, deletions included.
+
+    The fold reads its input twice, so the topic is decoded into a table first.
+    """
+    return cl.fold_changelog(stored(ev.decode_user_topic(spark, tables_dir), "user_events"))
+
+
+def stored_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changelog as a table, for jobs that read it more than once."""
+    return stored(user_changelog(spark, tables_dir), "changelog")
 
 
 def latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +93,7 @@ def validated_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every live state of each user with the span during which it was current."""
-    return cl.versions(user_changelog(spark, tables_dir))
+    return cl.versions(stored_changelog(spark, tables_dir))
 
 
 def materialized_users(changelog: DataFrame) -> DataFrame:
@@ -114,7 +122,7 @@ def materialize_user_state_job(spark: SparkSession, tables_dir: str, out_dir: st
     The changelog is computed once and written as a table, so the three
     outputs are cut from one lineage and the topic is not decoded three times.
     """
-    events = ev.decode_user_topic(spark, tables_dir)
+    events = stored(ev.decode_user_topic(spark, tables_dir), "user_events")
     changelog_path = os.path.join(out_dir, "changelog")
     cl.fold_changelog(events).write.mode("overwrite").parquet(changelog_path)
     changelog = spark.read.parquet(changelog_path)
@@ -200,12 +208,12 @@ def validation_reminders(
 ) -> DataFrame:
     """Users still unvalidated ``delay`` after becoming so, once per stretch, as of a time."""
     at = timestamp_literal(as_of) if as_of is not None else None
-    return rm.reminders(user_changelog(spark, tables_dir), delay_micros, at).drop("run_start_offset")
+    return rm.reminders(stored_changelog(spark, tables_dir), delay_micros, at).drop("run_start_offset")
 
 
 def validation_reminder_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reminder mails with the user's state at the due time, appended to an outbox once."""
-    mails = rm.reminder_mails(user_changelog(spark, tables_dir))
+    mails = rm.reminder_mails(stored_changelog(spark, tables_dir))
     outbox = os.path.join(fresh_dir(spark, "reminder_outbox"), "outbox")
     sinks.append_once(mails, outbox, "mail_id")
     return spark.read.parquet(outbox)
@@ -342,6 +350,6 @@ def user_lifecycle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only events the changelog applied count: a refused validation is not a
     validation.  Columns: date, kind, events.
     """
-    decoded = ev.decode_user_topic(spark, tables_dir).where(F.col("key").isNotNull())
+    decoded = stored(ev.decode_user_topic(spark, tables_dir).where(F.col("key").isNotNull()), "user_events")
     applied = decoded.join(cl.fold_changelog(decoded).select("partition", "offset"), ["partition", "offset"], "left_semi")
     return applied.groupBy(utc_day(F.col("timestamp")).alias("date"), "kind").agg(F.count(F.lit(1)).alias("events"))

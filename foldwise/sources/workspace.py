@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,3 +34,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` below the checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "foldwise", f"{job}-{uuid.uuid4().hex}")
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write a frame once below the checkpoint folder and read it back.
+
+    All readers of the result share that one computation.  They read files
+    that every executor can open, so a lost executor costs only its running
+    tasks.
+    """
+    path = fresh_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

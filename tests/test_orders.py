@@ -49,8 +49,8 @@ def test_asof_counts_a_change_at_the_same_instant_and_splits_hot_keys(spark):
         [("o1", "A", t(0)), ("o2", "A", t(1)), ("o3", "A", t(3)), ("o4", "A", t(9)), ("o5", "B", t(1)), ("o6", None, t(5))],
         "oid string, userId string, ts timestamp",
     )
-    for bucket in (1, 3_600_000_000, 10**15):
-        got = asof_lookup(probes, "userId", "ts", states, "id", "ts", "offset", F.col("email"), "e", bucket_micros=bucket)
+    for bucket, hot in ((1, 0), (3_600_000_000, 4), (10**15, 0), (1, 100)):
+        got = asof_lookup(probes, "userId", "ts", states, "id", "ts", "offset", F.col("email"), "e", bucket, hot)
         assert dict(got.select("oid", "e").collect()) == {"o1": None, "o2": "a1", "o3": "a2", "o4": "a2", "o5": None, "o6": None}
 
 
