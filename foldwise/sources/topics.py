@@ -53,15 +53,22 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+# New topic files that one micro-batch takes unless a job says how many: about this many bytes.
+BATCH_BYTES = 1 << 30
+
+
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same export read as a stream; each new file is a new stretch of the topic.
 
     ``path`` is a folder of topic files, or one file, in which case its folder
-    is watched for that file name only.
+    is watched for that file name only.  A micro-batch takes that many files,
+    or files of about BATCH_BYTES, so a long backlog is read in bounded steps.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     if _is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)

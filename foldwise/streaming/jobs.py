@@ -187,7 +187,7 @@ def enrich_orders_stream_job(spark: SparkSession, user_source: str, order_source
         F.lit(None).cast("boolean").alias("validated"), F.col("id").alias("order_id"), "productId",
     )
     enriched = users.unionByName(orders).groupBy("userId").applyInPandasWithState(
-        stateful.enrich_with_user, stateful.ENRICHED_SCHEMA, stateful.USER_STATE_SCHEMA, "append",
+        stateful.enrich_with_user, stateful.ENRICHED_SCHEMA, stateful.ENRICH_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
     )
     out = os.path.join(out_dir, "orders_enriched")
@@ -338,17 +338,22 @@ def validation_reminders_stream(spark: SparkSession, tables_dir: str,
 
 
 def wait_until_idle(query, timeout_s: float = 600.0, poll_s: float = 0.5) -> None:
-    """Wait until a running query has processed its input and is waiting for the next trigger."""
+    """Wait until a running query has processed its input.
+
+    It then waits for its next trigger or, when its batches take longer than
+    the trigger, has finished a batch that began after this call and found no
+    new input.
+    """
     deadline = time.monotonic() + timeout_s
-    seen_batch = False
+    before = query.lastProgress.batchId if query.lastProgress else -1
     while time.monotonic() < deadline:
         if query.exception() is not None:
             raise query.exception()
-        status = query.status
-        progress = query.lastProgress
-        seen_batch = seen_batch or progress is not None
-        if seen_batch and not status["isDataAvailable"] and not status["isTriggerActive"]:
-            return
+        status, progress = query.status, query.lastProgress
+        if progress is not None:
+            waiting = not status["isDataAvailable"] and not status["isTriggerActive"]
+            if waiting or (progress.batchId > before + 1 and progress.numInputRows == 0):
+                return
         time.sleep(poll_s)
     raise TimeoutError("streaming query did not become idle in time")
 

@@ -6,12 +6,13 @@ import os
 import shutil
 import time
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from foldwise.plans import events as ev
 from foldwise.plans import json_topic, orders, users
 from foldwise.sources.topics import table_path
-from foldwise.streaming import jobs
+from foldwise.streaming import jobs, stateful
 
 
 def _split_topic(src: str, dest: str, parts: int) -> list[str]:
@@ -96,6 +97,34 @@ def test_closed_windows_stream_emits_each_day_once(spark, small, scratch):
         assert 0 < n <= batch[(i, d)]
 
 
+def test_an_order_read_twice_is_enriched_once(spark, small, scratch):
+    """The same order file arrives again under another name, after the first was read."""
+    stage = os.path.join(scratch, "orders")
+    os.makedirs(stage)
+    registry = ev.read_registry(spark, small)
+    source, out_dir = table_path(small, "user_topic_avro"), os.path.join(scratch, "out")
+    for name in ("first", "again"):
+        shutil.copy(table_path(small, "order_topic"), os.path.join(stage, f"{name}.parquet"))
+        out = jobs.enrich_orders_stream_job(spark, source, stage, registry, out_dir)
+        rows = [(r["partition"], r["offset"]) for r in spark.read.parquet(out).collect()]
+        assert rows and len(rows) == len(set(rows))
+
+
+def test_an_overdue_reminder_is_sent_before_a_later_validation():
+    class State:
+        exists, hasTimedOut = True, False
+        get = (3, True, "Ann", "Lee", "ann@example.org", False, 1_000, True)
+
+        def update(self, new):
+            self.new = new
+
+    state = State()
+    validation = pd.DataFrame([{"offset": 4, "kind": "UserValidated"}])
+    (events,) = stateful.reminder_timer(1_000)(("A",), iter([validation]), state)
+    assert list(events["event"]) == ["sent"]
+    assert state.new[5:] == (True, None, False)
+
+
 def test_topic_scan_stream_equals_batch(spark, small, scratch):
     src = table_path(small, "user_topic_json")
     stream = jobs.read_topic_stream(spark, src)
