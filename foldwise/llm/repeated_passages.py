@@ -49,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, keep_layout: boo
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     anchors = stored(texts.mapInArrow(lambda b: _anchors(b, window), "doc_id long, anchors array<long>"), "anchors")
     each = anchors.select("doc_id", F.explode("anchors").alias("anchor"))
-    repeated = each.groupBy("anchor").count().where("count > 1").select("anchor")
+    # A table of its own, so that the join below reads two plain shuffles: Spark then splits the rows of a very common anchor.
+    repeated = stored(each.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated")
     hits = stored(each.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("_anchors")), "hits")
 
     segments = texts.join(hits, "doc_id").mapInArrow(lambda b: _segments(b, window), SEGMENTS)
