@@ -26,8 +26,6 @@ HASHES = BANDS * ROWS
 KEPT_BITS = 2
 #: How far a signature's estimate may fall below the limit before the pair is given up: five standard errors.
 MARGIN = 0.2
-#: Estimates from here on join two documents for the second search; nothing is linked on an estimate alone.
-SURE = 0.9
 SLOTS = 16
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
@@ -49,10 +47,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Documents with equal sets are one class, and only its smallest doc_id
     takes part in the search, so a text copied a million times costs one
     candidate.  In each band bucket every member is first compared with the
-    bucket's smallest and largest id.  Where a bucket then still holds more
-    than one group, its members are compared with up to SLOTS members of the
-    other groups.  Candidates so grow with the documents, never with the
-    square of a bucket.
+    bucket's smallest and largest id, and the confirmed links make groups.
+    Where a bucket then still holds more than one group, its members are
+    compared with up to SLOTS members of the other groups.  Candidates so grow
+    with the documents, never with the square of a bucket.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(texts.mapInArrow(lambda batches: _sketch(batches, shingle_words), SKETCH), "sketches")
@@ -61,13 +59,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     heads = stored(members.where("doc_id = class_id").select("doc_id", "bands", "signature"), "heads")
     buckets = stored(_shared_buckets(heads), "buckets")
 
+    shingles = stored(_shingles(texts, buckets, shingle_words), "shingles")
+
     least = percent / 100 - MARGIN
     first = stored(_likely(_to_bucket_ends(buckets), heads, least), "candidates")
-    close = connected_components(first.where(F.col("likeness") >= SURE))
-    second = _likely(_between_groups(buckets, close), heads, least)
-    candidates = stored(first.union(second).select("a", "b").distinct(), "candidates")
-    links = stored(_confirmed(candidates, texts, shingle_words, percent), "links")
-    groups = connected_components(links)
+    close = connected_components(stored(_confirmed(first, shingles, percent), "links"))
+    second = stored(_between_groups(buckets, close, heads, least), "candidates")
+    more = _confirmed(second, shingles, percent)
+    groups = connected_components(close.toDF("a", "b").union(more))
     found = (
         members.select("doc_id", "n_shingles", "class_id")
         .join(groups, F.col("class_id") == F.col("node"), "left")
@@ -93,20 +92,24 @@ def _to_bucket_ends(buckets: DataFrame) -> DataFrame:
     return _ordered(buckets.select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id <> other"))
 
 
-def _between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no group, with one member for each slot of the bucket.
+def _between_groups(buckets: DataFrame, groups: DataFrame, heads: DataFrame, least: float) -> DataFrame:
+    """Likely pairs that share a bucket but no group, with one member for each slot of the bucket.
 
     Members of the group that a random member belongs to, mostly the largest,
     wait to be found by the others.
     """
     named = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = stored(named.select("band", "doc_id", F.coalesce("component", "doc_id").alias("group")), "members")
+    signed = named.join(heads.select("doc_id", "signature"), "doc_id")
+    members = stored(signed.select("band", "doc_id", "signature", F.coalesce("component", "doc_id").alias("group")), "members")
     main = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band"), "group")).alias("main")).select("band", "main.group")
     seeking = members.join(main.withColumnRenamed("group", "main"), "band").where(F.col("group") != F.col("main"))
     slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(SLOTS)).alias("slot")
-    others = members.groupBy("band", slot).agg(F.min(F.struct("doc_id", "group")).alias("o"))
-    others = others.select(F.col("band").alias("in_band"), F.col("o.doc_id").alias("other"), F.col("o.group").alias("other_group"))
-    return _ordered(seeking.join(others, (F.col("band") == F.col("in_band")) & (F.col("group") != F.col("other_group"))))
+    others = members.groupBy("band", slot).agg(F.min(F.struct("doc_id", "group", "signature")).alias("o"))
+    others = others.select(
+        F.col("band").alias("in_band"), F.col("o.doc_id").alias("other"), F.col("o.group").alias("other_group"), F.col("o.signature").alias("other_signature")
+    )
+    apart = (F.col("band") == F.col("in_band")) & (F.col("group") != F.col("other_group"))
+    return _ordered(seeking.join(others, apart & (_likeness(F.col("signature"), F.col("other_signature")) >= least)))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -114,13 +117,16 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, heads: DataFrame, least: float) -> DataFrame:
-    """Pairs whose signatures agree often enough once chance agreement is taken out."""
+    """Pairs whose signatures are alike enough."""
     left = heads.select(F.col("doc_id").alias("a"), F.col("signature").alias("sig_a"))
     right = heads.select(F.col("doc_id").alias("b"), F.col("signature").alias("sig_b"))
+    return pairs.join(left, "a").join(right, "b").where(_likeness(F.col("sig_a"), F.col("sig_b")) >= least).select("a", "b")
+
+
+def _likeness(x: Column, y: Column) -> Column:
+    """Estimated similarity: how often two signatures agree, once chance agreement is taken out."""
     chance = 0.5**KEPT_BITS
-    agreeing = 1 - _differing(F.col("sig_a"), F.col("sig_b")) / HASHES
-    likeness = ((agreeing - chance) / (1 - chance)).alias("likeness")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", likeness).where(F.col("likeness") >= least)
+    return (1 - _differing(x, y) / HASHES - chance) / (1 - chance)
 
 
 def _differing(x: Column, y: Column) -> Column:
@@ -133,16 +139,17 @@ def _differing(x: Column, y: Column) -> Column:
     return total
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Pairs that reach the similarity on their full shingle sets."""
+def _shingles(texts: DataFrame, buckets: DataFrame, shingle_words: int) -> DataFrame:
+    """The full shingle sets of all documents that share a bucket."""
     # Nothing bounds how many ids are named, so they are merged with the texts at every size.
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
-    sets = stored(
-        texts.join(named, "doc_id", "left_semi").mapInArrow(lambda batches: _sets(batches, shingle_words), "doc_id long, shingles array<long>"),
-        "shingles",
-    )
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"
+    named = buckets.select("doc_id").distinct().hint("merge")
+    return texts.join(named, "doc_id", "left_semi").mapInArrow(lambda batches: _sets(batches, shingle_words), "doc_id long, shingles array<long>")
+
+
+def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs that reach the similarity on their full shingle sets."""
+    both = pairs.join(shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(
+        shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"
     )
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
