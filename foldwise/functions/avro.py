@@ -3,7 +3,7 @@
 A framed value is one zero byte, a four-byte big-endian schema id and the Avro
 binary body of one record.  The records handled here are flat: their fields
 are strings, booleans, ints, longs or dates (an int with the ``date`` logical
-type).  Variable-length integers use Avro's zig-zag encoding.
+type), or a union of one of these with null.  Variable-length integers use Avro's zig-zag encoding.
 
 The codec is compiled from the schemas in the registry into column
 expressions (built-in functions and lambda functions), so decoding runs in
@@ -47,7 +47,20 @@ class AvroSchema:
         return tuple(f.type for f in self.fields)
 
 
+def _value_type(avro_type: str) -> str:
+    """The type of a field's values: ``string`` for ``null,string`` too."""
+    return avro_type.removeprefix("null,").removesuffix(",null")
+
+
+def _branch_bytes(avro_type: str) -> tuple[int, int]:
+    """How a union of null and a type marks a null and a value: the branch number in zig-zag encoding."""
+    return (0, 2) if avro_type.startswith("null,") else (2, 0)
+
+
 def _field_type(spec) -> str | None:
+    if isinstance(spec, list) and len(spec) == 2 and spec.count("null") == 1:
+        kinds = [s if s == "null" else _field_type(s) for s in spec]
+        return None if None in kinds else ",".join(kinds)
     if isinstance(spec, str):
         return spec if spec in ("string", "boolean", "int", "long") else None
     if isinstance(spec, dict):
@@ -177,7 +190,12 @@ def _step(value: Column, avro_type: str, acc: Column) -> Column:
     def advanced(next_p: Column, text: Column) -> Column:
         return F.struct(next_p.cast("int").alias("p"), F.array_append(vals, text).alias("vals"))
 
-    if avro_type == "string":
+    if avro_type != _value_type(avro_type):
+        null, present = _branch_bytes(avro_type)
+        branch = F.when(p <= size, F.conv(F.hex(value.substr(p, F.lit(1))), 16, 10).cast("int"))
+        inner = _let(F.struct((p + F.lit(1)).alias("p"), vals.alias("vals")), lambda moved: _step(value, _value_type(avro_type), moved))
+        step = F.when(branch == null, advanced(p + F.lit(1), F.lit(None).cast("string"))).when(branch == present, inner).otherwise(failed())
+    elif avro_type == "string":
         def body(n: Column, u: Column) -> Column:
             ln = _unzigzag(u)
             start = p + n
@@ -266,7 +284,7 @@ def with_avro_decoded(df: DataFrame, value_col: str, schemas: list[AvroSchema],
     field_types: dict[str, str] = {}
     for s in schemas:
         for f in s.fields:
-            if field_types.setdefault(f.name, f.type) != f.type:
+            if field_types.setdefault(f.name, _value_type(f.type)) != _value_type(f.type):
                 raise ValueError(f"field {f.name} has two types across the schemas")
 
     def build(sid: Column) -> Column:
@@ -301,7 +319,7 @@ def with_avro_fields_as_text(df: DataFrame, value_col: str, schemas: list[AvroSc
                 pairs = []
                 for i, f in enumerate(s.fields):
                     text = texts[i]
-                    if f.type == "date":
+                    if _value_type(f.type) == "date":
                         text = F.date_format(F.date_from_unix_date(text.cast("int")), "yyyy-MM-dd")
                     pairs.append(F.struct(F.lit(f.name).alias("field"), text.alias("field_value")))
                 entry = F.struct(F.lit(s.full_name).alias("record_name"), F.array(*pairs).alias("fields"))
@@ -345,7 +363,10 @@ def _zigzag(x: Column) -> Column:
 
 
 def encode_field(col: Column, avro_type: str) -> Column:
-    """Avro binary encoding of one value (null in, null out)."""
+    """Avro binary encoding of one value (null in, null out, unless the type is a union with null)."""
+    if avro_type != _value_type(avro_type):
+        null, present = (F.unhex(F.lit(f"{b:02X}")) for b in _branch_bytes(avro_type))
+        return F.when(col.isNull(), null).otherwise(F.concat(present, encode_field(col, _value_type(avro_type))))
     if avro_type == "string":
         b = col.cast("binary")
         return F.concat(_varint_bytes(_zigzag(F.octet_length(b))), b)
@@ -363,7 +384,7 @@ def frame(schema_id: int) -> Column:
 
 
 def encode_record(schema: AvroSchema, columns: dict[str, Column]) -> Column:
-    """Framed Avro value of one record; null when any field is null (Avro fields are required)."""
+    """Framed Avro value of one record; null when a required field is null."""
     parts = [frame(schema.schema_id)]
     for f in schema.fields:
         parts.append(encode_field(columns[f.name], f.type))

@@ -126,3 +126,16 @@ def test_generic_reading_names_fields_as_text(spark, odd):
         sid, vals = model.decode_avro(bytes(r["value"]), {201: "sss"})
         assert r["g"]["record_name"] == "shop.orders.OrderPlaced"
         assert [(f["field"], f["field_value"]) for f in r["g"]["fields"]] == list(zip(["id", "userId", "productId"], vals))
+
+
+def test_fields_that_may_be_null(spark):
+    spec = '{"type": "record", "name": "Note", "fields": [{"name": "id", "type": "string"}, {"name": "text", "type": ["null", "string"]}, {"name": "n", "type": ["long", "null"]}]}'
+    schema = avro.parse_schema(9, "shop.Note", spec)
+    rows = [("a", "b", 300), ("c", None, None), ("d", "", 0)]
+    df = spark.createDataFrame(rows, "id string, text string, n long")
+    framed = df.select(avro.encode_record(schema, {c: F.col(c) for c in df.columns}).alias("value"))
+    bad = spark.createDataFrame([(bytes([0, 0, 0, 0, 9, 2, 97, 4, 2]),)], "value binary")
+    got = avro.with_avro_decoded(framed.union(bad), "value", [schema]).collect()
+    assert bytes(got[1]["value"]) == bytes([0, 0, 0, 0, 9, 2, 99, 0, 2])
+    assert [(r["avro"]["id"], r["avro"]["text"], r["avro"]["n"]) for r in got[:3]] == rows
+    assert got[3]["avro"] is None
