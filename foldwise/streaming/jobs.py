@@ -172,7 +172,11 @@ def closed_daily_windows_stream_job(spark: SparkSession, source: str, registry:
 
 def enrich_orders_stream_job(spark: SparkSession, user_source: str, order_source: str, registry: DataFrame,
                              out_dir: str, max_files: int | None = None, trigger: dict | None = None) -> str:
-    """Enrich orders with the buyer's current e-mail as both topics stream in, keyed by order id."""
+    """Enrich orders with the buyer's current e-mail as both topics stream in, keyed by order id.
+
+    Copies of one order record (the same position read twice) are enriched
+    once.  Files may arrive in any order of offsets.
+    """
     user_schemas = ev.schemas_named(registry, ev.USER_EVENT_RECORDS)
     order_schemas = ev.schemas_named(registry, ev.ORDER_RECORDS)
     users = user_events_stream(spark, user_source, user_schemas, max_files).where(F.col("key").isNotNull()).select(
@@ -180,14 +184,14 @@ def enrich_orders_stream_job(spark: SparkSession, user_source: str, order_source
         "kind", "firstName", "lastName", "emailAddress", "validated",
         F.lit(None).cast("string").alias("order_id"), F.lit(None).cast("string").alias("productId"),
     )
-    orders = orders_stream(spark, order_source, order_schemas, max_files).select(
+    orders = orders_stream(spark, order_source, order_schemas, max_files).dropDuplicates(["partition", "offset"]).select(
         "userId", "ts", F.lit(1).alias("rank"), "partition", "offset",
         F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("firstName"),
         F.lit(None).cast("string").alias("lastName"), F.lit(None).cast("string").alias("emailAddress"),
         F.lit(None).cast("boolean").alias("validated"), F.col("id").alias("order_id"), "productId",
     )
     enriched = users.unionByName(orders).groupBy("userId").applyInPandasWithState(
-        stateful.enrich_with_user, stateful.ENRICHED_SCHEMA, stateful.ENRICH_STATE_SCHEMA, "append",
+        stateful.enrich_with_user, stateful.ENRICHED_SCHEMA, stateful.USER_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
     )
     out = os.path.join(out_dir, "orders_enriched")

@@ -19,7 +19,6 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import (
     BooleanType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -109,26 +108,17 @@ ENRICHED_SCHEMA = StructType([
     StructField("productId", StringType()),
 ])
 
-#: The buyer's state, and the last order offset seen in each partition of the order topic.
-ENRICH_STATE_SCHEMA = StructType([*USER_STATE_SCHEMA.fields, StructField("order_offsets", MapType(IntegerType(), LongType()))])
-
 
 def enrich_with_user(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Orders of one buyer joined with the buyer's state as user events and orders arrive.
 
     Rows have ``rank`` 0 for user events and 1 for orders; a micro-batch is
     applied in (ts, rank, offset) order, user events of already applied
-    offsets skipped.  An order record read again, in this micro-batch or a
-    later one, gives no second row.
+    offsets skipped.  Each order record must come once: offsets do not tell
+    repeats, because a file with lower offsets may arrive later.
     """
-    stored = state.get if state.exists else None
-    user, seen = UserState(stored and stored[:6]), dict(stored[6]) if stored else {}
+    user = UserState(state.get if state.exists else None)
     pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(ENRICH_INPUT_ORDER, kind="stable")
-    pdf = pdf.drop_duplicates(["rank", "partition", "offset"])
-    is_order = pdf["rank"] == 1
-    pdf = pdf[~is_order | (pdf["offset"] > pdf["partition"].map(seen).fillna(-1))]
-    for partition, last in pdf[pdf["rank"] == 1].groupby("partition")["offset"].max().items():
-        seen[int(partition)] = int(last)
     out = []
     for r in pdf.itertuples(index=False):
         if r.rank == 0:
@@ -138,7 +128,7 @@ def enrich_with_user(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
             user.apply(r.kind, r)
         elif user.live:
             out.append((r.partition, r.offset, r.order_id, key[0], user.email, r.productId))
-    state.update((*user.as_tuple(), seen))
+    state.update(user.as_tuple())
     yield pd.DataFrame(out, columns=ENRICHED_SCHEMA.fieldNames())
 
 

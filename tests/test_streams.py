@@ -8,6 +8,7 @@ import time
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from foldwise.plans import events as ev
 from foldwise.plans import json_topic, orders, users
@@ -110,6 +111,23 @@ def test_an_order_read_twice_is_enriched_once(spark, small, scratch):
         assert rows and len(rows) == len(set(rows))
 
 
+def test_orders_with_lower_offsets_may_arrive_later(spark, small, scratch):
+    """The users are read first; then the orders come in two files, the later offsets before the earlier ones."""
+    registry, source = ev.read_registry(spark, small), table_path(small, "user_topic_avro")
+    topic = spark.read.parquet(table_path(small, "order_topic"))
+    middle = topic.approxQuantile("offset", [0.5], 0.01)[0]
+
+    def enriched(name, files):
+        stage = os.path.join(scratch, name)
+        for rows in (topic.limit(0), *files):
+            rows.coalesce(1).write.mode("append").parquet(stage)
+            out = jobs.enrich_orders_stream_job(spark, source, stage, registry, os.path.join(scratch, f"{name}_out"))
+        return sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
+
+    at_once = enriched("at_once", [topic])
+    assert at_once and enriched("parts", [topic.where(F.col("offset") > middle), topic.where(F.col("offset") <= middle)]) == at_once
+
+
 def test_an_overdue_reminder_is_sent_before_a_later_validation():
     class State:
         exists, hasTimedOut = True, False
