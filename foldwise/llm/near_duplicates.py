@@ -27,6 +27,8 @@ KEPT_BITS = 2
 #: How far a signature's estimate may fall below the limit before the pair is given up: five standard errors.
 MARGIN = 0.2
 SLOTS = 16
+#: Most members of a bucket, about, that one part holds when all pairs are compared.
+PART = 1024
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
@@ -49,8 +51,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     candidate.  In each band bucket every member is first compared with the
     bucket's smallest and largest id, and the confirmed links make groups.
     Where a bucket then still holds more than one group, its members are
-    compared with up to SLOTS members of the other groups.  Candidates so grow
-    with the documents, never with the square of a bucket.
+    compared with the SLOTS members that have the most likely neighbours, as an
+    original has among its edited copies.  At last all pairs of a bucket that
+    are still in different groups are compared, so every pair that shares a
+    bucket is either judged or already in one group.  Only signatures are
+    compared that often: full sets are read for likely pairs alone.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(texts.mapInArrow(lambda batches: _sketch(batches, shingle_words), SKETCH), "sketches")
@@ -64,9 +69,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     least = percent / 100 - MARGIN
     first = stored(_likely(_to_bucket_ends(buckets), heads, least), "candidates")
     close = connected_components(stored(_confirmed(first, shingles, percent), "links"))
-    second = stored(_between_groups(buckets, close, heads, least), "candidates")
-    more = _confirmed(second, shingles, percent)
-    groups = connected_components(close.toDF("a", "b").union(more))
+    members_apart = _members_apart(buckets, close, heads)
+    second = stored(_to_hubs(members_apart, least, percent / 100), "candidates")
+    links = stored(close.toDF("a", "b").union(_confirmed(second, shingles, percent)), "links")
+    members_apart = _members_apart(buckets, connected_components(links), heads)
+    third = stored(_ordered(_pairs_apart(members_apart, least)), "candidates")
+    groups = connected_components(links.union(_confirmed(third, shingles, percent)))
     found = (
         members.select("doc_id", "n_shingles", "class_id")
         .join(groups, F.col("class_id") == F.col("node"), "left")
@@ -92,24 +100,49 @@ def _to_bucket_ends(buckets: DataFrame) -> DataFrame:
     return _ordered(buckets.select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id <> other"))
 
 
-def _between_groups(buckets: DataFrame, groups: DataFrame, heads: DataFrame, least: float) -> DataFrame:
-    """Likely pairs that share a bucket but no group, with one member for each slot of the bucket.
+def _members_apart(buckets: DataFrame, groups: DataFrame, heads: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several groups, with their own group and the bucket's largest.
 
-    Members of the group that a random member belongs to, mostly the largest,
-    wait to be found by the others.
+    `rows` and `columns` say into how many parts the members outside the
+    largest group, and all members, are dealt when they are compared.
     """
     named = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    signed = named.join(heads.select("doc_id", "signature"), "doc_id")
-    members = stored(signed.select("band", "doc_id", "signature", F.coalesce("component", "doc_id").alias("group")), "members")
-    main = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band"), "group")).alias("main")).select("band", "main.group")
-    seeking = members.join(main.withColumnRenamed("group", "main"), "band").where(F.col("group") != F.col("main"))
+    named = named.select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    sizes = named.groupBy("band", "group").agg(F.count("*").alias("n"))
+    shapes = sizes.groupBy("band").agg(F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("main")).where("size > main.n")
+    shapes = shapes.select("band", F.col("main.group").alias("main"), F.ceil((F.col("size") - F.col("main.n")) / PART).alias("rows"), F.ceil(F.col("size") / PART).alias("columns"))
+    return stored(named.join(shapes, "band").join(heads.select("doc_id", "signature"), "doc_id"), "members")
+
+
+def _pairs_apart(members: DataFrame, least: float) -> DataFrame:
+    """All (doc_id, other) that share a bucket but no group and whose signatures are alike enough.
+
+    One of the two is always outside the bucket's largest group.  A bucket's
+    pairs are dealt to a grid of at most PART by PART members a cell.
+    """
+    row, column = F.pmod(F.xxhash64("doc_id"), "rows"), F.pmod(F.xxhash64("doc_id"), "columns")
+    seeking = members.where(F.col("group") != F.col("main")).select("*", row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
+    others = _as_others(members.select("*", column.alias("in_column"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("in_row")), "in_row", "in_column")
+    cell = (F.col("band") == F.col("in_band")) & (F.col("row") == F.col("in_row")) & (F.col("column") == F.col("in_column"))
+    once = (F.col("other_group") == F.col("main")) | (F.col("doc_id") < F.col("other"))
+    return seeking.join(others, cell & once & _alike_apart(least)).select("doc_id", "other")
+
+
+def _to_hubs(members: DataFrame, least: float, close: float) -> DataFrame:
+    """Likely pairs of members with the SLOTS members of their bucket that have the most neighbours in other groups."""
+    ends = _pairs_apart(members, close).select(F.explode(F.array("doc_id", "other")).alias("doc_id"))
+    ranked = members.join(ends.groupBy("doc_id").agg(F.count("*").alias("neighbours")), "doc_id")
     slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(SLOTS)).alias("slot")
-    others = members.groupBy("band", slot).agg(F.min(F.struct("doc_id", "group", "signature")).alias("o"))
-    others = others.select(
-        F.col("band").alias("in_band"), F.col("o.doc_id").alias("other"), F.col("o.group").alias("other_group"), F.col("o.signature").alias("other_signature")
-    )
-    apart = (F.col("band") == F.col("in_band")) & (F.col("group") != F.col("other_group"))
-    return _ordered(seeking.join(others, apart & (_likeness(F.col("signature"), F.col("other_signature")) >= least)))
+    hubs = ranked.groupBy("band", slot).agg(F.max(F.struct("neighbours", "doc_id", "group", "signature")).alias("hub")).select("band", "hub.*")
+    return _ordered(members.join(_as_others(hubs), (F.col("band") == F.col("in_band")) & _alike_apart(least)))
+
+
+def _as_others(members: DataFrame, *more: str) -> DataFrame:
+    return members.select(F.col("band").alias("in_band"), F.col("doc_id").alias("other"), F.col("group").alias("other_group"), F.col("signature").alias("other_signature"), *more)
+
+
+def _alike_apart(least: float) -> Column:
+    return (F.col("group") != F.col("other_group")) & (_likeness(F.col("signature"), F.col("other_signature")) >= least)
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
