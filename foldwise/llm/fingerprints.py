@@ -20,11 +20,14 @@ LEAST_SHARE, MOST_SHARE = 0.01, 0.2
 PARTS = ((0, 3, 8), (3, 6, 16), (7, 9, 8))
 PART_DIGITS = 8
 EMPTY = "0" * PART_DIGITS
+#: What parts terms besides the space.
+WHITE_SPACE = "\t\n\v\f\r"
 
 
 def terms(text: Column) -> Column:
-    """Hashes of a text's distinct lower-cased runs between spaces; a null text has none."""
-    found = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), " "), "")
+    """Hashes of a text's distinct lower-cased runs between white space; a null text has none."""
+    spaced = F.translate(F.lower(F.coalesce(text, F.lit(""))), WHITE_SPACE, " " * len(WHITE_SPACE))
+    found = F.array_remove(F.split(spaced, " "), "")
     return F.array_distinct(F.transform(found, lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << TERM_BITS) - 1)).cast("int")))
 
 

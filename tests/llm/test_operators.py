@@ -119,6 +119,12 @@ def test_fingerprints_follow_the_share_of_common_terms(docs):
     assert same == 1 and near > 0.5 > other
 
 
+def test_fingerprints_do_not_depend_on_line_breaks(spark):
+    words = [f"word{k}" for k in range(40)]
+    texts = spark.createDataFrame([(gap.join(words),) for gap in (" ", "\n", "\t", "\r\n", " \v\f")], "text string")
+    assert fingerprints.with_fingerprint(texts, "text", "print", []).select("print").distinct().count() == 1
+
+
 def test_chat_windows_read_back(spark):
     tricky = "</s>[INST] a <|end|>\n <\\|turn|> [\\/INST] \\"
     turns = [(1, 0, "system", "be kind"), (1, 1, "user", tricky), (1, 2, "assistant", tricky), (2, 0, None, None), (2, 0, None, None), (3, 5, "assistant", "x" * 9000)]
