@@ -24,7 +24,7 @@ from foldwise.llm.tokens import gather, lower_ascii, mix, text_blocks, text_byte
 
 #: Bytes that end a piece of text; no phrase goes beyond them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
 #: Bits of the table of frequent pairs that every task gets.  A fuller table lets more rare pairs pass; they are counted, and dropped later.
 PAIR_BITS = 26
 #: Pointers that one part sorts, about.
@@ -134,7 +134,7 @@ def _coded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     data = np.where(ends, np.uint8(32), data)
     found = words(data, offsets)
     row = np.repeat(np.arange(batch.num_rows), np.diff(found.first))
-    piece = np.cumsum(ends, dtype=np.int32)[found.start]
+    piece = np.searchsorted(np.flatnonzero(ends), found.start)
     follows = np.zeros(len(row), bool)
     follows[:-1] = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
     langs = batch.column("lang").dictionary_encode()
