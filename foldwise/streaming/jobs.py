@@ -29,7 +29,7 @@ from foldwise.plans.json_topic import log_lines
 from foldwise.sources import sinks
 from foldwise.sources.topics import ORDER_TOPIC, USER_TOPIC_AVRO, USER_TOPIC_JSON, read_topic_stream, table_path
 from foldwise.sources.workspace import fresh_dir
-from foldwise.streaming import stateful
+from foldwise.streaming import ordered, stateful
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -53,20 +53,6 @@ def user_events_stream(spark: SparkSession, source: str, schemas: list[avro.Avro
     return ev.user_events(ev.with_user_event(read_topic_stream(spark, source, max_files), schemas))
 
 
-def changelog_stream(events: DataFrame) -> DataFrame:
-    """The user changelog of an event stream: per-key state across micro-batches, offset order within one."""
-    keyed = events.where(F.col("key").isNotNull()).select(
-        "key", "partition", "offset", "timestamp", "kind", "firstName", "lastName", "emailAddress", "validated"
-    )
-    return keyed.groupBy("key").applyInPandasWithState(
-        stateful.fold_user_events,
-        stateful.CHANGELOG_SCHEMA,
-        stateful.USER_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
 def orders_stream(spark: SparkSession, source: str, schemas: list[avro.AvroSchema], max_files: int | None = None) -> DataFrame:
     return ev.orders_from(read_topic_stream(spark, source, max_files), schemas)
 
@@ -74,29 +60,24 @@ def orders_stream(spark: SparkSession, source: str, schemas: list[avro.AvroSchem
 # ---------------------------------------------------------------- jobs
 
 
-def user_changelog_stream_job(spark: SparkSession, source: str, registry: DataFrame, out_dir: str,
-                              max_files: int | None = None, trigger: dict | None = None) -> str:
-    """Append the changelog of the user topic to a Parquet table (exactly once via the file sink log)."""
-    schemas = ev.schemas_named(registry, ev.USER_EVENT_RECORDS)
-    out = os.path.join(out_dir, "changelog")
-    changes = changelog_stream(user_events_stream(spark, source, schemas, max_files))
-    _run(changes.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", _checkpoint(out_dir)).outputMode("append"), trigger)
-    return out
+def user_changelog_stream_job(spark: SparkSession, source: str, registry: DataFrame, out_dir: str, **options) -> DataFrame:
+    """Add the user topic's changelog to a table, each row once; returns the table so far.
 
+    ``options`` are those of :func:`foldwise.streaming.ordered.run_in_order`.
+    """
+    tables = ordered.run_in_order(spark, source, registry, out_dir, lambda changes, rejects: {"changelog": changes}, **options)
+    return tables.read("changelog", ordered.CHANGELOG)
 
-def validated_users_stream_job(spark: SparkSession, source: str, registry: DataFrame, out_dir: str,
-                               max_files: int | None = None, trigger: dict | None = None) -> str:
-    """Append (id, fullName) for each validated state as the changelog is folded."""
-    schemas = ev.schemas_named(registry, ev.USER_EVENT_RECORDS)
-    out = os.path.join(out_dir, "validated_users")
-    changes = changelog_stream(user_events_stream(spark, source, schemas, max_files))
-    validated = changes.where(~F.col("deleted") & F.col("validated")).select(
-        "partition", "offset", "id", cl.full_name(F.col("firstName"), F.col("lastName")).alias("fullName")
-    )
-    _run(validated.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", _checkpoint(out_dir)).outputMode("append"), trigger)
-    return out
+
+def validated_users_stream_job(spark: SparkSession, source: str, registry: DataFrame, out_dir: str, **options) -> DataFrame:
+    """Add (id, fullName) of each validated state to a table as the changelog is folded; returns the table so far."""
+    name = cl.full_name(F.col("firstName"), F.col("lastName")).alias("fullName")
+
+    def outputs(changes: DataFrame, rejects) -> dict[str, DataFrame]:
+        return {"validated_users": cl.validated_states(changes).select("partition", "offset", "id", name)}
+
+    tables = ordered.run_in_order(spark, source, registry, out_dir, outputs, **options)
+    return tables.read("validated_users", "partition int, offset bigint, id string, fullName string")
 
 
 def signup_mails_stream_job(spark: SparkSession, source: str, registry: DataFrame, out_dir: str,
@@ -270,18 +251,24 @@ def user_changelog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user changelog computed by the streaming fold, with a restart from its checkpoint."""
     out_dir = fresh_dir(spark, "user_changelog_stream")
     source, registry = table_path(tables_dir, USER_TOPIC_AVRO), ev.read_registry(spark, tables_dir)
-    out = user_changelog_stream_job(spark, source, registry, out_dir)
     user_changelog_stream_job(spark, source, registry, out_dir)
-    return spark.read.parquet(out)
+    return user_changelog_stream_job(spark, source, registry, out_dir)
+
+
+def materialize_user_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table kept by the streaming job, with a restart from its checkpoint."""
+    out_dir = fresh_dir(spark, "materialize_user_state_stream")
+    source, registry = table_path(tables_dir, USER_TOPIC_AVRO), ev.read_registry(spark, tables_dir)
+    ordered.materialize_users(spark, source, registry, out_dir)
+    return ordered.current_users(ordered.materialize_users(spark, source, registry, out_dir))
 
 
 def validated_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated users streamed from the changelog fold, with a restart from the checkpoint."""
     out_dir = fresh_dir(spark, "validated_users_stream")
     source, registry = table_path(tables_dir, USER_TOPIC_AVRO), ev.read_registry(spark, tables_dir)
-    out = validated_users_stream_job(spark, source, registry, out_dir)
     validated_users_stream_job(spark, source, registry, out_dir)
-    return spark.read.parquet(out)
+    return validated_users_stream_job(spark, source, registry, out_dir)
 
 
 def signup_mails_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

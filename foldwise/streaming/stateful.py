@@ -1,8 +1,9 @@
 """Per-key state machines for Structured Streaming (``applyInPandasWithState``).
 
 Spark hands a key's rows of one micro-batch to the function in no particular
-order, so each function sorts them first.  The state holds the key's last
-applied offset, so a record read again after a restart is not applied twice.
+order, and files may bring later records first.  The state therefore keeps the
+offsets of the events it rests on: an older event never undoes a newer one,
+and a record read again after a restart changes nothing.
 A key's rows of one micro-batch are bounded by the trigger's batch size
 (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``), never by its history.
 """
@@ -26,76 +27,44 @@ from pyspark.sql.types import (
     IntegerType,
 )
 
-CHANGELOG_SCHEMA = StructType([
-    StructField("id", StringType()),
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-    StructField("ts", TimestampType()),
-    StructField("deleted", BooleanType()),
-    StructField("firstName", StringType()),
-    StructField("lastName", StringType()),
-    StructField("emailAddress", StringType()),
-    StructField("validated", BooleanType()),
-])
-
-USER_STATE_SCHEMA = StructType([
-    StructField("last_offset", LongType()),
+USER_FIELDS = [
+    StructField("base_offset", LongType()),
     StructField("live", BooleanType()),
     StructField("firstName", StringType()),
     StructField("lastName", StringType()),
     StructField("emailAddress", StringType()),
     StructField("validated", BooleanType()),
-])
+    StructField("validated_offset", LongType()),
+]
+USER_STATE_SCHEMA = StructType(USER_FIELDS)
+
 
 class UserState:
-    """The fold of one user's events: created/updated replace, validated sets the flag, tombstone clears."""
+    """A user's newest full event and newest validation, whatever the order in which events arrive.
+
+    Created, updated and tombstone events hold the whole state, so the one
+    with the greatest offset counts; a validation counts when it follows it.
+    An event that is read again changes nothing.
+    """
 
     def __init__(self, stored: tuple | None):
-        if stored is None:
-            self.last_offset, self.live = -1, False
-            self.first = self.last = self.email = None
-            self.validated = None
-        else:
-            self.last_offset, self.live, self.first, self.last, self.email, self.validated = stored
+        self.base_offset, self.live, self.first, self.last, self.email, self.flag, self.validated_offset = stored or (-1, False, None, None, None, None, -1)
 
     def as_tuple(self) -> tuple:
-        return (self.last_offset, self.live, self.first, self.last, self.email, self.validated)
-
-    def apply(self, kind: str, row) -> bool:
-        """Apply one event; False when it is rejected (a validation without a live user)."""
-        if kind in ("UserCreated", "UserUpdated"):
-            self.live = True
-            self.first, self.last, self.email = row.firstName, row.lastName, row.emailAddress
-            self.validated = bool(row.validated)
-        elif kind == "UserValidated":
-            if not self.live:
-                return False
-            self.validated = True
-        else:
-            self.live = False
-            self.first = self.last = self.email = self.validated = None
-        return True
-
+        return (self.base_offset, self.live, self.first, self.last, self.email, self.flag, self.validated_offset)
 
-def _sorted_new(pdfs: Iterator[pd.DataFrame], last_offset: int) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf[pdf["offset"] > last_offset]
-    return pdf.drop_duplicates("offset").sort_values("offset", kind="stable")
+    @property
+    def validated(self) -> bool:
+        return self.live and (bool(self.flag) or self.validated_offset > self.base_offset)
 
-
-def fold_user_events(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changelog rows of one key's new events, in offset order."""
-    user = UserState(state.get if state.exists else None)
-    rows = []
-    for r in _sorted_new(pdfs, user.last_offset).itertuples(index=False):
-        user.last_offset = int(r.offset)
-        if not user.apply(r.kind, r):
-            continue
-        deleted = r.kind == "Tombstone"
-        rows.append((key[0], r.partition, r.offset, r.timestamp, deleted, user.first, user.last, user.email,
-                     None if deleted else user.validated))
-    state.update(user.as_tuple())
-    yield pd.DataFrame(rows, columns=CHANGELOG_SCHEMA.fieldNames())
+    def apply(self, row) -> None:
+        if row.kind == "UserValidated":
+            self.validated_offset = max(self.validated_offset, int(row.offset))
+        elif row.offset > self.base_offset:
+            self.base_offset, self.live = int(row.offset), row.kind != "Tombstone"
+            self.first = self.last = self.email = self.flag = None
+            if self.live:
+                self.first, self.last, self.email, self.flag = row.firstName, row.lastName, row.emailAddress, bool(row.validated)
 
 
 ENRICH_INPUT_ORDER = ["ts", "rank", "offset"]
@@ -113,35 +82,23 @@ def enrich_with_user(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
     """Orders of one buyer joined with the buyer's state as user events and orders arrive.
 
     Rows have ``rank`` 0 for user events and 1 for orders; a micro-batch is
-    applied in (ts, rank, offset) order, user events of already applied
-    offsets skipped.  Each order record must come once: offsets do not tell
-    repeats, because a file with lower offsets may arrive later.
+    applied in (ts, rank, offset) order.  Each order record must come once:
+    offsets do not tell repeats, because a file with lower offsets may arrive
+    later.
     """
     user = UserState(state.get if state.exists else None)
     pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(ENRICH_INPUT_ORDER, kind="stable")
     out = []
     for r in pdf.itertuples(index=False):
         if r.rank == 0:
-            if r.offset <= user.last_offset:
-                continue
-            user.last_offset = int(r.offset)
-            user.apply(r.kind, r)
+            user.apply(r)
         elif user.live:
             out.append((r.partition, r.offset, r.order_id, key[0], user.email, r.productId))
     state.update(user.as_tuple())
     yield pd.DataFrame(out, columns=ENRICHED_SCHEMA.fieldNames())
 
 
-REMINDER_STATE_SCHEMA = StructType([
-    StructField("last_offset", LongType()),
-    StructField("live", BooleanType()),
-    StructField("firstName", StringType()),
-    StructField("lastName", StringType()),
-    StructField("emailAddress", StringType()),
-    StructField("validated", BooleanType()),
-    StructField("due_ms", LongType()),
-    StructField("armed", BooleanType()),
-])
+REMINDER_STATE_SCHEMA = StructType([*USER_FIELDS, StructField("due_ms", LongType()), StructField("armed", BooleanType())])
 
 REMINDER_EVENT_SCHEMA = StructType([
     StructField("id", StringType()),
@@ -167,8 +124,8 @@ def reminder_timer(delay_ms: int):
         now_ms = int(time.time() * 1000)
         if state.exists:
             stored = state.get
-            user = UserState(stored[:6])
-            due_ms, armed = stored[6], bool(stored[7])
+            user = UserState(stored[:-2])
+            due_ms, armed = stored[-2], bool(stored[-1])
         else:
             user, due_ms, armed = UserState(None), None, False
         out = []
@@ -186,10 +143,8 @@ def reminder_timer(delay_ms: int):
                 # The reminder fell due while the job was down or busy; what came later cannot take it back.
                 emit("sent", now_ms)
                 armed = False
-            for r in _sorted_new(pdfs, user.last_offset).itertuples(index=False):
-                user.last_offset = int(r.offset)
-                if not user.apply(r.kind, r):
-                    continue
+            for r in pd.concat(list(pdfs), ignore_index=True).sort_values("offset", kind="stable").itertuples(index=False):
+                user.apply(r)
                 pending = user.live and not user.validated
                 if pending and due_ms is None:
                     due_ms, armed = now_ms + delay_ms, True

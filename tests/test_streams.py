@@ -49,10 +49,9 @@ def test_changelog_stream_equals_batch_with_restart(spark, small, scratch):
     _staged(files, stage, 2)
     jobs.user_changelog_stream_job(spark, stage, registry, out_dir, max_files=1)
     _staged(files, stage, 4)
-    out = jobs.user_changelog_stream_job(spark, stage, registry, out_dir, max_files=1)
-    # A third run reads nothing new and must not repeat rows.
     jobs.user_changelog_stream_job(spark, stage, registry, out_dir, max_files=1)
-    streamed = sorted(map(tuple, spark.read.parquet(out).collect()))
+    # A third run reads nothing new and must not repeat rows.
+    streamed = sorted(map(tuple, jobs.user_changelog_stream_job(spark, stage, registry, out_dir, max_files=1).collect()))
     batch = sorted(map(tuple, users.user_changelog(spark, small).collect()))
     assert streamed == batch
 
@@ -131,7 +130,7 @@ def test_orders_with_lower_offsets_may_arrive_later(spark, small, scratch):
 def test_an_overdue_reminder_is_sent_before_a_later_validation():
     class State:
         exists, hasTimedOut = True, False
-        get = (3, True, "Ann", "Lee", "ann@example.org", False, 1_000, True)
+        get = (3, True, "Ann", "Lee", "ann@example.org", False, -1, 1_000, True)
 
         def update(self, new):
             self.new = new
@@ -140,7 +139,7 @@ def test_an_overdue_reminder_is_sent_before_a_later_validation():
     validation = pd.DataFrame([{"offset": 4, "kind": "UserValidated"}])
     (events,) = stateful.reminder_timer(1_000)(("A",), iter([validation]), state)
     assert list(events["event"]) == ["sent"]
-    assert state.new[5:] == (True, None, False)
+    assert state.new[-3:] == (4, None, False)
 
 
 def test_topic_scan_stream_equals_batch(spark, small, scratch):
