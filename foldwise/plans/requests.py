@@ -31,7 +31,7 @@ from foldwise.plans import events as ev
 from foldwise.plans.users import STORE_COLUMNS, read_user_store
 from foldwise.sources import sinks
 from foldwise.sources.topics import single_header, table_path
-from foldwise.sources.workspace import fresh_dir
+from foldwise.sources.workspace import fresh_dir, stored
 
 VALIDATE_PATH = r"^/users/([^/]+)/validate\z"
 USER_PATH = r"^/users/([^/]+)\z"
@@ -224,13 +224,17 @@ def not_found_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("request_id", "method", "id")
 
 
+def named_user() -> Column:
+    """The user id in a request's path, whatever its method; null when the path names none."""
+    validate_id = F.regexp_extract(F.col("path"), VALIDATE_PATH, 1)
+    user_id = F.regexp_extract(F.col("path"), USER_PATH, 1)
+    return F.when(validate_id != F.lit(""), validate_id).when(user_id != F.lit(""), user_id)
+
+
 def lookup_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids named in request paths, looked up in the stored table."""
     req = read_requests(spark, tables_dir)
-    validate_id = F.regexp_extract(F.col("path"), VALIDATE_PATH, 1)
-    user_id = F.regexp_extract(F.col("path"), USER_PATH, 1)
-    ident = F.when(validate_id != F.lit(""), validate_id).when(user_id != F.lit(""), user_id)
-    ids = req.select(ident.alias("id")).where(F.col("id").isNotNull()).distinct()
+    ids = req.select(named_user().alias("id")).where(F.col("id").isNotNull()).distinct()
     store = read_user_store(spark, tables_dir).withColumn("found", F.lit(True))
     return ids.join(store, "id", "left").select(
         "id", F.coalesce(F.col("found"), F.lit(False)).alias("found"), *STORE_COLUMNS[1:]
@@ -259,6 +263,42 @@ def user_projections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.to_domain_columns(read_user_store(spark, tables_dir))
 
 
+def replayed(requests: DataFrame, store: DataFrame) -> DataFrame:
+    """The user table after the requests, each seeing the effects of those before it.
+
+    No request creates an id that another one names, so a deleted user stays
+    deleted, and what a user's requests add up to does not need them in one
+    place: any deletion removes the user, the last accepted update gives the
+    names, and any validation sets the flag.  A much requested user is
+    therefore summed up in every task before the shuffle.
+    """
+    commands = stored(parsed_commands(requests), "commands")
+    command, payload = F.col("command"), F.col("payload")
+    accepted = payload.isNotNull() & _name_present(payload)
+    effects = commands.where(F.col("path_id").isNotNull()).groupBy(F.col("path_id").alias("id")).agg(
+        F.max(command == "delete").alias("deleted"),
+        F.max(command == "validate").alias("validated"),
+        F.max_by(F.when((command == "update") & accepted, payload), F.when((command == "update") & accepted, F.struct("received_at", "request_id"))).alias("names"),
+    )
+    updated = F.col("names").isNotNull()
+    kept = store.join(effects, "id", "left").where(~F.coalesce("deleted", F.lit(False))).select(
+        F.concat(F.lit("store:"), "id").alias("origin"), "id",
+        *[F.when(updated, F.col("names")[new]).otherwise(F.col(old)).alias(old) for old, new in zip(STORE_COLUMNS[1:], NAME_FIELDS)],
+        F.when(F.col("validated"), True).when(updated, F.coalesce("is_validated", F.lit(False))).otherwise(F.col("is_validated")).alias("is_validated"),
+    )
+    created = commands.where((command == "create") & accepted).select(
+        F.concat(F.lit("request:"), "request_id").alias("origin"), uuid_from("user", F.col("request_id")).alias("id"),
+        *[payload[new].alias(old) for old, new in zip(STORE_COLUMNS[1:], NAME_FIELDS)], F.lit(False).alias("is_validated"),
+    )
+    return kept.union(created)
+
+
+def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored snapshot with all logged requests applied in order, written as a new table version."""
+    table = replayed(read_requests(spark, tables_dir), read_user_store(spark, tables_dir))
+    return spark.read.parquet(sinks.write_version(table, fresh_dir(spark, "replay_request_log"), 1))
+
+
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted events appended to the user topic as keyed Avro records; returns what was appended."""
     out = fresh_dir(spark, "topic_publish")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import avro
@@ -193,6 +193,40 @@ def reconcile_user_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(read_user_store(spark, tables_dir), user_state_as_of(spark, tables_dir))
 
 
+def stale_rows(store: DataFrame, changelog: DataFrame) -> DataFrame:
+    """What each stored row lacks of its user's current state: id, missing, stored_value, topic_value, since.
+
+    ``since`` is when the current value came to stay.  It is the first change
+    after the last one that had another value (or, for values, a deletion).
+    Both are found by grouped minima and maxima, so no user's history is
+    sorted or gathered.
+    """
+    changes = changelog.join(store.select("id"), "id", "left_semi")
+    at = F.struct("ts", "offset")
+    last = changes.groupBy("id").agg(F.max_by(F.struct("deleted", *cl.STATE_FIELDS), at).alias("last"))
+    with_last = changes.join(last, "id")
+    unlike = {"deleted": ~F.col("deleted")} | {c: F.col("deleted") | ~F.col(c).eqNullSafe(F.col("last")[c]) for c in cl.STATE_FIELDS}
+    broken = with_last.groupBy("id").agg(*[F.max(F.when(other, at)).alias(f"broken_{c}") for c, other in unlike.items()])
+    kept = lambda c: F.when(F.col(f"broken_{c}").isNull() | (at > F.col(f"broken_{c}")), F.col("ts"))
+    since = with_last.join(broken, "id").groupBy("id").agg(F.first("last").alias("last"), *[F.min(kept(c)).alias(f"since_{c}") for c in unlike])
+
+    def row(missing: str, when: Column, since: str, old: Column, new: Column) -> Column:
+        return F.when(when, F.struct(F.lit(missing).alias("missing"), old.cast("string").alias("stored_value"), new.cast("string").alias("topic_value"), F.col(since).alias("since")))
+
+    none, gone = F.lit(None), F.col("last.deleted")
+    rows = [row("deletion", gone, "since_deleted", none, none)]
+    for old, new in zip(STORE_COLUMNS[1:], cl.STATE_FIELDS):
+        current = F.col("last")[new]
+        rows.append(row(old, ~gone & ~F.col(old).eqNullSafe(current), f"since_{new}", F.col(old), current))
+    return store.join(since, "id").select("id", F.inline(F.array_compact(F.array(*rows))))
+
+
+def stale_user_store_rows(spark: SparkSession, tables_dir: str, at: _dt.datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Stored users that lag the topic at ``at``, one row for each missing change, for repair jobs."""
+    changelog = stored_changelog(spark, tables_dir).where(F.col("ts") <= timestamp_literal(at))
+    return stale_rows(read_user_store(spark, tables_dir), changelog)
+
+
 def validated_users_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ValidatedUser records (schema from the registry) for every validated state."""
     schema = avro.schema_by_name(avro.registry_schemas(ev.read_registry(spark, tables_dir)), "ValidatedUser")
