@@ -62,8 +62,8 @@ def route_by_event_type_job(spark: SparkSession, tables_dir: str, out_dir: str)
 
 
 def route_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each JSON record's handler by its last EventType header."""
-    return routed(ev.json_records(spark, tables_dir)).select("partition", "offset", "event_type", "route")
+    """Each JSON record's handler by its last EventType header; a report beside the routes counts each."""
+    return spark.read.parquet(route_by_event_type_job(spark, tables_dir, fresh_dir(spark, "route_by_event_type"))["routes"])
 
 
 def json_topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,17 +122,13 @@ def persist_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["users"])
 
 
-def signup_mails_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One validation mail per well-formed JSON sign-up, appended to an outbox once."""
+def signup_mails_json(spark: SparkSession, tables_dir: str, outbox: str | None = None) -> DataFrame:
+    """One validation mail per well-formed JSON sign-up, each appended once to ``outbox``."""
     events = json_topic_decode(spark, tables_dir)
     mails = events.where(F.col("kind") == F.lit("UserCreated")).select(
         "partition", "offset", "id", "firstName", "lastName", "emailAddress"
-    )
-    outbox = os.path.join(fresh_dir(spark, "signup_json_outbox"), "outbox")
-    sinks.append_once(
-        mails.withColumn("mail_id", uuid_from("signup-json", F.col("partition"), F.col("offset"))), outbox, "mail_id"
-    )
-    return spark.read.parquet(outbox).drop("mail_id")
+    ).withColumn("mail_id", uuid_from("signup-json", F.col("partition"), F.col("offset")))
+    return sinks.append_once(mails, outbox or fresh_dir(spark, "signup_json_outbox"), "mail_id").drop("mail_id")
 
 
 def json_records_of(events: DataFrame) -> DataFrame:
@@ -197,6 +193,8 @@ def log_lines(records: DataFrame) -> DataFrame:
 
 
 def record_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A 'key: value' line for every record of the JSON user topic."""
-    return log_lines(ev.json_records(spark, tables_dir))
+    """A 'key: value' line for every record of the JSON user topic, also appended to a text sink."""
+    lines = log_lines(ev.json_records(spark, tables_dir))
+    sinks.append_lines(lines, fresh_dir(spark, "record_log"))
+    return lines
 

@@ -145,20 +145,25 @@ def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missed.join(known, "userId", "left").select("partition", "offset", "id", "userId", reason.alias("reason"))
 
 
-def enriched_orders_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched orders as OrderPlacedEnriched records keyed by order id."""
+def enriched_orders_topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """Enriched orders as OrderPlacedEnriched records keyed by order id, written to ``topic`` once."""
     schema = avro.schema_by_name(avro.registry_schemas(ev.read_registry(spark, tables_dir)), "OrderPlacedEnriched")
     e = enrich_orders(spark, tables_dir)
     value = avro.encode_record(schema, {c: F.col(c) for c in ["id", "userId", "userEmailAddress", "productId"]})
-    return e.select("partition", "offset", utf8_bytes(F.col("id")).alias("key"), value.alias("value"))
+    records = e.select("partition", "offset", utf8_bytes(F.col("id")).alias("key"), value.alias("value"))
+    return sinks.append_once(records, topic or fresh_dir(spark, "enriched_orders_topic"), ["partition", "offset"], key="key")
 
 
-def orders_per_user_per_day_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final daily counts as UserOrdersPerDay records keyed by user id, one per closed day."""
+def orders_per_user_per_day_topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """Final daily counts as UserOrdersPerDay records keyed by user id, written to ``topic`` once per closed day.
+
+    A count that has been written stays as it is, whatever comes late.
+    """
     schema = avro.schema_by_name(avro.registry_schemas(ev.read_registry(spark, tables_dir)), "UserOrdersPerDay")
     c = closed_daily_windows(spark, tables_dir)
     value = avro.encode_record(schema, {"id": F.col("id"), "orderCount": F.col("orderCount"), "date": F.col("date")})
-    return c.select("id", "date", "orderCount", utf8_bytes(F.col("id")).alias("key"), value.alias("value"))
+    records = c.select("id", "date", "orderCount", utf8_bytes(F.col("id")).alias("key"), value.alias("value"))
+    return sinks.append_once(records, topic or fresh_dir(spark, "orders_per_user_per_day_topic"), ["id", "date"], key="key")
 
 
 def redelivered_copies(records: DataFrame) -> DataFrame:

@@ -18,12 +18,13 @@ from foldwise.functions.avro import frame_schema_id
 from foldwise.functions.text import record_position, utc_day, utf8_text
 from foldwise.operators import changelog as cl
 from foldwise.plans import events as ev
-from foldwise.sources.workspace import fresh_dir
+from foldwise.sources.workspace import fresh_dir, stored
 
 REJECT_COLUMNS = ["source", "partition", "offset", "reason", "position"]
 
 
-def _reject_rows(df: DataFrame, source: str) -> DataFrame:
+def reject_rows(df: DataFrame, source: str) -> DataFrame:
+    """Records with a ``reason`` as rows of a quarantine table, and their timestamp."""
     return df.select(
         F.lit(source).alias("source"),
         "partition",
@@ -47,12 +48,12 @@ def avro_rejects_from(records_with_ev: DataFrame, events: DataFrame, user_ids: l
         .join(refused, ["partition", "offset"], "left_semi")
         .withColumn("reason", F.lit("unknown_user"))
     )
-    return _reject_rows(bad.unionByName(unknown), "avro")
+    return reject_rows(bad.unionByName(unknown), "avro")
 
 
 def avro_rejects(spark: SparkSession, tables_dir: str, with_timestamp: bool = False) -> DataFrame:
     schemas = ev.schemas_named(ev.read_registry(spark, tables_dir), ev.USER_EVENT_RECORDS)
-    records = ev.with_user_event(ev.user_records(spark, tables_dir), schemas)
+    records = stored(ev.with_user_event(ev.user_records(spark, tables_dir), schemas), "user_records")
     out = avro_rejects_from(records, ev.user_events(records), [s.schema_id for s in schemas])
     return out if with_timestamp else out.drop("timestamp")
 
@@ -71,14 +72,18 @@ def json_unknown_validations(events: DataFrame) -> DataFrame:
     )
 
 
-def json_rejects_from(records_with_ev: DataFrame) -> DataFrame:
-    """JSON user-topic rejects with their record timestamp."""
+def unusable_json(records_with_ev: DataFrame) -> DataFrame:
+    """JSON user records that no earlier or later record could make good, with their record timestamp."""
     et = F.col("event_type")
     reason = (
         F.when(et.isNull(), F.lit("missing_type"))
         .when(et.isin("UserCreated", "UserValidated") & F.col("ev").isNull(), F.lit("malformed"))
     )
-    bad = records_with_ev.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return reject_rows(records_with_ev.withColumn("reason", reason).where(F.col("reason").isNotNull()), "json")
+
+
+def json_rejects_from(records_with_ev: DataFrame) -> DataFrame:
+    """JSON user-topic rejects with their record timestamp."""
     events = records_with_ev.where(F.col("ev").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", *[F.col("ev")[c].alias(c) for c in ev.EVENT_COLUMNS]
     )
@@ -87,13 +92,11 @@ def json_rejects_from(records_with_ev: DataFrame) -> DataFrame:
         .select("topic", "partition", "offset", "timestamp")
         .withColumn("reason", F.lit("unknown_user"))
     )
-    return _reject_rows(
-        bad.select("topic", "partition", "offset", "timestamp", "reason").unionByName(unknown), "json"
-    )
+    return unusable_json(records_with_ev).unionByName(reject_rows(unknown, "json"))
 
 
 def json_rejects(spark: SparkSession, tables_dir: str, with_timestamp: bool = False) -> DataFrame:
-    out = json_rejects_from(ev.with_json_event(ev.json_records(spark, tables_dir)))
+    out = json_rejects_from(stored(ev.with_json_event(ev.json_records(spark, tables_dir)), "json_records"))
     return out if with_timestamp else out.drop("timestamp")
 
 

@@ -110,10 +110,14 @@ def user_state_records(changelog: DataFrame, upserted: avro.AvroSchema) -> DataF
     return changelog.select("partition", "offset", utf8_bytes(F.col("id")).alias("key"), value.alias("value"))
 
 
-def user_state_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The changelog encoded for the Avro user-state topic (schema from the registry)."""
+def user_state_topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """The changelog written to the Avro user-state topic (schema from the registry).
+
+    ``topic`` names a topic folder that lasts: a later run adds only what is new.
+    """
     upserted = avro.schema_by_name(avro.registry_schemas(ev.read_registry(spark, tables_dir)), "UserUpserted")
-    return user_state_records(user_changelog(spark, tables_dir), upserted)
+    records = user_state_records(user_changelog(spark, tables_dir), upserted)
+    return sinks.append_once(records, topic or fresh_dir(spark, "user_state_topic"), ["partition", "offset"], key="key")
 
 
 def materialize_user_state_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
@@ -227,11 +231,12 @@ def stale_user_store_rows(spark: SparkSession, tables_dir: str, at: _dt.datetime
     return stale_rows(read_user_store(spark, tables_dir), changelog)
 
 
-def validated_users_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ValidatedUser records (schema from the registry) for every validated state."""
+def validated_users_topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """ValidatedUser records (schema from the registry) for every validated state, written to ``topic`` once."""
     schema = avro.schema_by_name(avro.registry_schemas(ev.read_registry(spark, tables_dir)), "ValidatedUser")
     v = validated_users(spark, tables_dir)
-    return v.withColumn("value", avro.encode_record(schema, {"id": F.col("id"), "fullName": F.col("fullName")}))
+    records = v.withColumn("value", avro.encode_record(schema, {"id": F.col("id"), "fullName": F.col("fullName")}))
+    return sinks.append_once(records, topic or fresh_dir(spark, "validated_users_topic"), ["partition", "offset"], key="id")
 
 
 def validation_reminders(
@@ -245,12 +250,10 @@ def validation_reminders(
     return rm.reminders(stored_changelog(spark, tables_dir), delay_micros, at).drop("run_start_offset")
 
 
-def validation_reminder_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reminder mails with the user's state at the due time, appended to an outbox once."""
+def validation_reminder_mails(spark: SparkSession, tables_dir: str, outbox: str | None = None) -> DataFrame:
+    """Reminder mails with the user's state at the due time, each appended once to ``outbox``."""
     mails = rm.reminder_mails(stored_changelog(spark, tables_dir))
-    outbox = os.path.join(fresh_dir(spark, "reminder_outbox"), "outbox")
-    sinks.append_once(mails, outbox, "mail_id")
-    return spark.read.parquet(outbox)
+    return sinks.append_once(mails, outbox or fresh_dir(spark, "reminder_outbox"), "mail_id")
 
 
 def signup_mail_rows(events: DataFrame) -> DataFrame:
@@ -260,12 +263,13 @@ def signup_mail_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def signup_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation mails for every UserCreated record, appended to an outbox once."""
+def signup_mails(spark: SparkSession, tables_dir: str, outbox: str | None = None) -> DataFrame:
+    """Validation mails for every UserCreated record, each appended once to ``outbox``.
+
+    An outbox that lasts makes later runs add only the mails of new records.
+    """
     mails = signup_mail_rows(ev.decode_user_topic(spark, tables_dir))
-    outbox = os.path.join(fresh_dir(spark, "signup_outbox"), "outbox")
-    sinks.append_once(mails.withColumn("mail_id", signup_mail_id(mails)), outbox, "mail_id")
-    return spark.read.parquet(outbox).drop("mail_id")
+    return sinks.append_once(mails.withColumn("mail_id", signup_mail_id(mails)), outbox or fresh_dir(spark, "signup_outbox"), "mail_id").drop("mail_id")
 
 
 def signup_mail_id(mails: DataFrame) -> F.Column:

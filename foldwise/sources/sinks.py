@@ -27,19 +27,23 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def append_once(rows: DataFrame, path: str, id_col: str) -> None:
-    """Append the rows whose ``id_col`` the Parquet table at ``path`` does not hold yet.
+def append_once(rows: DataFrame, path: str, ids: str | list[str], key: str | None = None, order: list[str] | None = None) -> DataFrame:
+    """Append the rows whose ``ids`` the Parquet table at ``path`` does not hold yet; returns the table.
 
-    Rows are de-duplicated on the id first, so a batch holding the same mail
+    Rows are de-duplicated on their ids first, so a batch holding the same mail
     twice adds it once.  The anti-join against the existing ids is a shuffle
-    join on the id column; running the same append again adds nothing.
+    join; running the same append again adds nothing.  With a ``key``, each
+    key's rows stay together, in ``order``, as in a topic.
     """
     spark = rows.sparkSession
-    fresh = rows.dropDuplicates([id_col])
+    ids = [ids] if isinstance(ids, str) else ids
+    fresh = rows.dropDuplicates(ids)
     if exists(spark, path):
-        existing = spark.read.parquet(path).select(id_col)
-        fresh = fresh.join(existing, id_col, "left_anti")
+        fresh = fresh.join(spark.read.parquet(path).select(*ids), ids, "left_anti").select(rows.columns)
+    if key:
+        fresh = fresh.repartition(F.col(key)).sortWithinPartitions(*(order or ids))
     fresh.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_version(table: DataFrame, base: str, version: int | str) -> str:

@@ -29,7 +29,7 @@ from foldwise.plans.json_topic import log_lines
 from foldwise.sources import sinks
 from foldwise.sources.topics import ORDER_TOPIC, USER_TOPIC_AVRO, USER_TOPIC_JSON, read_topic_stream, table_path
 from foldwise.sources.workspace import fresh_dir
-from foldwise.streaming import ordered, stateful
+from foldwise.streaming import ordered, persister, stateful
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -205,33 +205,29 @@ def topic_fanout_job(spark: SparkSession, source: str, out_dir: str, trigger: di
     """Run the user persister and the sign-up mailer as two consumers of the JSON user topic.
 
     Each has its own checkpoint, so each reads every record and keeps its own
-    position; stopping or replaying one does not affect the other.
+    position; stopping or replaying one does not affect the other.  Read the
+    persister's user table with :func:`foldwise.streaming.persister.persisted_table`.
     """
-    records = ev.with_json_event(read_topic_stream(spark, source))
-    paths = {
-        "persister": os.path.join(out_dir, "persister"),
-        "mailer": os.path.join(out_dir, "mailer"),
-    }
-
-    def consumer(name: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            events = ev.json_events(batch)
-            if name == "persister":
-                sinks.write_batch(events, os.path.join(paths[name], "events"), batch_id)
-            else:
-                mails = events.where(F.col("kind") == F.lit("UserCreated")).withColumn(
-                    "mail_id", uuid_from("signup-json", F.col("partition"), F.col("offset"))
-                )
-                sinks.append_once(mails, os.path.join(paths[name], "outbox"), "mail_id")
-            positions = batch.groupBy("partition").agg(
-                F.count(F.lit(1)).alias("records"), F.max("offset").alias("last_offset")
-            )
+    paths = {name: os.path.join(out_dir, name) for name in ("persister", "mailer")}
+
+    def persist(batch: DataFrame, batch_id: int) -> None:
+        persister.persist_batch(batch, batch_id, paths["persister"])
+
+    def mail(batch: DataFrame, batch_id: int) -> None:
+        mails = ev.json_events(ev.with_json_event(batch)).where(F.col("kind") == F.lit("UserCreated"))
+        mail_id = uuid_from("signup-json", F.col("partition"), F.col("offset"))
+        sinks.append_once(mails.withColumn("mail_id", mail_id), os.path.join(paths["mailer"], "outbox"), "mail_id")
+
+    def consumer(name: str, handle):
+        def consume(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, batch_id)
+            positions = batch.groupBy("partition").agg(F.count(F.lit(1)).alias("records"), F.max("offset").alias("last_offset"))
             sinks.write_batch(positions.withColumn("consumer", F.lit(name)), os.path.join(paths[name], "positions"), batch_id)
-        return handle
+        return consume
 
-    for name in paths:
-        _run(records.writeStream.foreachBatch(consumer(name)).option("checkpointLocation", _checkpoint(out_dir, name)),
-             trigger)
+    for name, handle in (("persister", persist), ("mailer", mail)):
+        _run(read_topic_stream(spark, source).writeStream.foreachBatch(consumer(name, handle))
+             .option("checkpointLocation", _checkpoint(out_dir, name)), trigger)
     return paths
 
 
@@ -271,6 +267,13 @@ def validated_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validated_users_stream_job(spark, source, registry, out_dir)
 
 
+def persist_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table of the JSON sign-up flow kept by the streaming persister, with a restart."""
+    out_dir, source = fresh_dir(spark, "persist_users_stream"), table_path(tables_dir, USER_TOPIC_JSON)
+    persister.persist_users_job(spark, source, out_dir)
+    return persister.persisted_table(persister.persist_users_job(spark, source, out_dir))
+
+
 def signup_mails_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sign-up outbox after the mailer stream ran, stopped and restarted."""
     out_dir = fresh_dir(spark, "signup_mails_stream")
