@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,12 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = ".-_*~"
 #: Log-probabilities of the channel: a look-alike, a separator put in, and a letter repeated.
 SWAPPED, SEPARATED, REPEATED = -1.0, -0.5, -2.5
-#: Words of single characters that, side by side, are read as one spaced word.
+#: Look-alikes that also count at the end of a word, where others are punctuation.
+CLOSING = "0134578@$"
+#: So many words of single characters, side by side, are read as words spelled out with spaces.
 SPACED = 4
+#: Restored words that a task remembers, and the longest of them.
+REMEMBERED, LONGEST = 100_000, 64
 PREFIXES = (4, 5)
 #: Labelled rows of each class that are learned from.
 ROWS_OF_CLASS = 10_000
@@ -128,14 +131,14 @@ def _cover(docs: np.ndarray, terms: np.ndarray, good: np.ndarray, toxic: int) ->
     return np.array(chosen, np.int64).view(np.uint64)[order], np.array(chances)[order], toxic - len(np.unique(doc)) + len(np.unique(doc[left]))
 
 
-def _terms(column: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _terms(column: pa.Array, speller: Speller) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and word beginnings, restored words included, with the row of each."""
     data, offsets = text_bytes(column)
     data = lower_ascii(data)
     letter = ((data - np.uint8(97)) < 26) | (data >= 128)
     plain = words(np.where(letter, data, np.uint8(32)), offsets)
     found = [(plain, np.repeat(np.arange(len(column)), np.diff(plain.first)))]
-    restored = [(row, word) for row, noisy in _disguised(data, letter, offsets) if (word := restore(noisy, letters.tobytes()))]
+    restored = [(row, word) for row, noisy, spaced in _disguised(data, letter, offsets, speller.letters) for word in speller.restore(noisy, spaced).split()]
     if restored:
         joined = np.frombuffer(" ".join(w for _, w in restored).encode(), np.uint8)
         found.append((words(joined, np.array([0, len(joined)])), np.array([r for r, _ in restored])))
@@ -152,66 +155,101 @@ def _terms(column: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(hashes), np.concatenate(rows)
 
 
-def _disguised(data: np.ndarray, letter: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]]:
-    """Words that mix letters with look-alikes or separators or repeat a letter three times, and words spelled out with spaces."""
+def _disguised(data: np.ndarray, letter: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Iterator[tuple[int, str, bool]]:
+    """Row and text of words that may be disguised, and whether the text is a run of single characters.
+
+    A word may be disguised when it mixes letters with look-alikes or
+    separators, or doubles a letter where that is less likely than a slip.
+    """
     text = words(data, offsets)
     if len(data) < 3 or not len(text.start):
         return
     odd = np.zeros(len(data), bool)
-    swap, between = (np.isin(data, np.frombuffer("".join(s).encode(), np.uint8)) for s in (LOOK_ALIKES, SEPARATORS))
+    swap, between, closing = (np.isin(data, np.frombuffer("".join(s).encode(), np.uint8)) for s in (LOOK_ALIKES, SEPARATORS, CLOSING))
     odd[:-1] = swap[:-1] & letter[1:]
-    odd[1:-1] |= swap[1:-1] & letter[:-2] & (swap[2:] & (data[2:] != data[1:-1]))
-    odd[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
+    odd[1:] |= closing[1:] & letter[:-1]
     odd[:-3] |= letter[:-3] & between[1:-2] & letter[2:-1] & between[3:]
+    double = np.flatnonzero(letter[1:] & (data[1:] == data[:-1]) & (data[1:] < 128)) + 1
+    code = np.minimum(data - np.uint8(97), 26).astype(np.intp)
+    odd[double] |= letters[code[np.maximum(double - 2, 0)], code[double - 1], code[double]] < REPEATED
     picked = np.unique(np.searchsorted(text.start, np.flatnonzero(odd), side="right") - 1)
     rows = np.searchsorted(text.first, picked, side="right") - 1
     for row, a, b in zip(rows.tolist(), text.start[picked].tolist(), text.end[picked].tolist()):
-        if b - a <= 64:
-            yield row, data[a:b].tobytes().decode("utf-8", "replace")
-    single = np.flatnonzero(text.end - text.start == 1)
+        yield row, data[a:b].tobytes().decode("utf-8", "replace"), False
+    meant = swap | between | (letter & (data < 128))
+    single = np.flatnonzero((text.end - text.start == 1) & meant[text.start])
     row = np.searchsorted(text.first, single, side="right") - 1
     breaks = np.flatnonzero(np.append(True, (np.diff(single) != 1) | (np.diff(row) != 0))[: len(single)])
     for a, b in zip(breaks.tolist(), np.append(breaks[1:], len(single)).tolist()):
-        if SPACED <= b - a <= 64:
-            yield int(row[a]), data[text.start[single[a:b]]].tobytes().decode("ascii", "replace")
-
-
-@lru_cache(maxsize=100_000)
-def restore(noisy: str, letters: bytes) -> str:
-    """The likeliest plain spelling of a disguised word, or "" if it has no reading in letters."""
-    model = np.frombuffer(letters).reshape(27, 27, 27)
-    noisy = noisy.strip("".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in "@$"))
-    paths = {(26, 26): (0.0, "")}
-    for char in noisy:
-        meant = [(LETTERS.index(c), 0.0 if c == char else SWAPPED) for c in (char if char in LETTERS else LOOK_ALIKES.get(char, ""))]
-        if not meant and char not in SEPARATORS:
-            return ""
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (before, last), (score, text) in paths.items():
-            steps = [((last, c), score + cost + model[before, last, c], text + LETTERS[c]) for c, cost in meant]
-            steps += [((before, last), score + REPEATED + cost, text) for c, cost in meant if c == last]
-            if char in SEPARATORS:
-                steps.append(((before, last), score + SEPARATED, text))
-            for state, total, spelled in steps:
-                if state not in following or total > following[state][0]:
-                    following[state] = total, spelled
-        paths = following
-    ended = [(score + model[before, last, 26], text) for (before, last), (score, text) in paths.items()]
-    return max(ended)[1] if ended else ""
+        if b - a >= SPACED:
+            yield int(row[a]), data[text.start[single[a:b]]].tobytes().decode("ascii"), True
+
+
+class Speller:
+    """Restores disguised words with one letter model."""
+
+    def __init__(self, letters: np.ndarray):
+        self.letters = letters
+        self._model = letters.tolist()
+        self._known: dict[tuple[str, bool], str] = {}
+
+    def restore(self, noisy: str, spaced: bool = False) -> str:
+        """The likeliest plain spelling, or "" if there is no reading in letters.
+
+        With `spaced`, `noisy` holds the characters of words that were spelled
+        out, and the result has the likeliest breaks between the words.
+        """
+        if len(noisy) > LONGEST:
+            return self._decoded(noisy, spaced)
+        if (noisy, spaced) not in self._known:
+            if len(self._known) >= REMEMBERED:
+                self._known.clear()
+            self._known[noisy, spaced] = self._decoded(noisy, spaced)
+        return self._known[noisy, spaced]
+
+    def _decoded(self, noisy: str, spaced: bool) -> str:
+        model = self._model
+        noisy = noisy.strip("".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in "@$"))
+        # By the last two letters: the best score, and its letters as a chain of (earlier ones, letter).
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(26, 26): (0.0, None)}
+        for char in noisy:
+            meant = [(LETTERS.index(c), 0.0 if c == char else SWAPPED) for c in (char if char in LETTERS else LOOK_ALIKES.get(char, ""))]
+            if not meant and char not in SEPARATORS:
+                return ""
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (before, last), (score, text) in paths.items():
+                steps = [((last, c), score + cost + model[before][last][c], (text, LETTERS[c])) for c, cost in meant]
+                steps += [((before, last), score + REPEATED + cost, text) for c, cost in meant if c == last]
+                if spaced and last < 26:
+                    steps += [((26, c), score + cost + model[before][last][26] + model[last][26][c], ((text, " "), LETTERS[c])) for c, cost in meant]
+                if char in SEPARATORS:
+                    steps.append(((before, last), score + SEPARATED, text))
+                for state, total, spelled in steps:
+                    if state not in following or total > following[state][0]:
+                        following[state] = total, spelled
+            paths = following
+        text = max(((score + model[before][last][26], text) for (before, last), (score, text) in paths.items()), key=lambda end: end[0])[1]
+        spelled = []
+        while text:
+            text, letter = text
+            spelled.append(letter)
+        return "".join(reversed(spelled))
 
 
 def _term_rows(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    speller = Speller(letters)
     for batch in text_blocks(batches):
-        hashes, rows = _terms(batch.column("text"), letters)
+        hashes, rows = _terms(batch.column("text"), speller)
         lists = [np.unique(part).view(np.int64) for part in np.split(hashes[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows, minlength=batch.num_rows))[:-1])]
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "terms": pa.array(lists, pa.list_(pa.int64()))})
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    speller = Speller(model.letters)
     likely = np.zeros(1 << 20, bool)
     likely[(model.terms >> np.uint64(44)).astype(np.int64)] = True
     for batch in text_blocks(batches):
-        hashes, rows = _terms(batch.column("text"), model.letters)
+        hashes, rows = _terms(batch.column("text"), speller)
         near = np.flatnonzero(likely[(hashes >> np.uint64(44)).astype(np.int64)])
         doubt = np.full(batch.num_rows, 1 - model.base)
         if len(near):

@@ -58,15 +58,30 @@ def test_pieces_equal_the_library():
     assert [t for b in pieces._decode(iter(encoded), model) for t in b.column("decoded").to_pylist()] == [library.decode(w) for w in want]
 
 
-def test_disguised_words_are_restored():
+@pytest.fixture(scope="module")
+def speller():
     counts = np.full(27**3, 0.01)
-    prose = pa.record_batch({"text": ["the idiot told a moron that trash is trash and the idiot is stupid " * 20]})
+    prose = pa.record_batch({"text": ["the idiot told a moron that trash is trash and the idiot is stupid as an ass " * 20]})
     for batch in toxicity._count_letters(iter([prose])):
         counts[batch["gram"].to_numpy()] += batch["n"].to_numpy()
     counts = counts.reshape(27, 27, 27)
-    letters = np.log(counts / counts.sum(axis=2, keepdims=True)).tobytes()
-    disguised = {"1d10t": "idiot", "i.d.i.o.t": "idiot", "m0r0n!!": "moron", "tr4$h": "trash", "stuuuupid": "stupid", "#?": ""}
-    assert {noisy: toxicity.restore(noisy, letters) for noisy in disguised} == disguised
+    return toxicity.Speller(np.log(counts / counts.sum(axis=2, keepdims=True)))
+
+
+def test_disguised_words_are_restored(speller):
+    disguised = {"1d10t": "idiot", "i.d.i.o.t": "idiot", "m0r0n!!": "moron", "tr4$h": "trash", "stuuuupid": "stupid", "#?": "", "idio7": "idiot", "a$$": "ass", "iddiot": "idiot"}
+    assert {noisy: speller.restore(noisy) for noisy in disguised} == disguised
+
+
+def test_every_disguise_reaches_the_decoder(speller):
+    """Look-alikes at either end, doubled letters, very long words and long runs of single letters."""
+    passage = "the idiot told a moron that trash is trash and the idiot is stupid"
+    texts = ["idio7", "a$$", "iddiot", "m0" + "r" * 90 + "0n", " ".join(passage.replace(" ", "")), passage, "## " + " ".join("idiot") + " &"]
+    data, offsets = text_bytes(pa.array(texts))
+    found = {k: "" for k in range(len(texts))}
+    for row, noisy, spaced in toxicity._disguised(data, (data >= 97) & (data < 123), offsets, speller.letters):
+        found[row] += speller.restore(noisy, spaced)
+    assert list(found.values()) == ["idiot", "ass", "idiot", "moron", passage, "", "idiot"]
 
 
 def test_edited_benchmark_items_are_found():
