@@ -104,10 +104,10 @@ def late_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _orders_with_buyer_state(spark: SparkSession, tables_dir: str, changelog: DataFrame) -> DataFrame:
+def with_buyer_state(placed: DataFrame, changelog: DataFrame) -> DataFrame:
     """Orders with ``buyer``: the buyer's changelog state at the order's time (null if none)."""
     return asof_lookup(
-        stored(orders(spark, tables_dir), "orders"),
+        placed,
         "userId",
         "ts",
         changelog,
@@ -128,13 +128,13 @@ def enriched(with_state: DataFrame) -> DataFrame:
 
 def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the e-mail its buyer had at the order's time; orders without a live buyer dropped."""
-    return enriched(_orders_with_buyer_state(spark, tables_dir, stored_changelog(spark, tables_dir)))
+    return enriched(with_buyer_state(stored(orders(spark, tables_dir), "orders"), stored_changelog(spark, tables_dir)))
 
 
 def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that enrichment drops, with the reason no live buyer was found."""
     changelog = stored_changelog(spark, tables_dir)
-    state = _orders_with_buyer_state(spark, tables_dir, changelog)
+    state = with_buyer_state(stored(orders(spark, tables_dir), "orders"), changelog)
     missed = state.where(F.col("buyer").isNull() | F.col("buyer.deleted"))
     known = changelog.select(F.col("id").alias("userId")).distinct().withColumn("known", F.lit(True))
     reason = (
@@ -145,24 +145,30 @@ def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missed.join(known, "userId", "left").select("partition", "offset", "id", "userId", reason.alias("reason"))
 
 
+def enriched_order_records(enriched_orders: DataFrame, schema: avro.AvroSchema) -> DataFrame:
+    value = avro.encode_record(schema, {c: F.col(c) for c in ["id", "userId", "userEmailAddress", "productId"]})
+    return enriched_orders.select("partition", "offset", utf8_bytes(F.col("id")).alias("key"), value.alias("value"))
+
+
 def enriched_orders_topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """Enriched orders as OrderPlacedEnriched records keyed by order id, written to ``topic`` once."""
     schema = avro.schema_by_name(avro.registry_schemas(ev.read_registry(spark, tables_dir)), "OrderPlacedEnriched")
-    e = enrich_orders(spark, tables_dir)
-    value = avro.encode_record(schema, {c: F.col(c) for c in ["id", "userId", "userEmailAddress", "productId"]})
-    records = e.select("partition", "offset", utf8_bytes(F.col("id")).alias("key"), value.alias("value"))
+    records = enriched_order_records(enrich_orders(spark, tables_dir), schema)
     return sinks.append_once(records, topic or fresh_dir(spark, "enriched_orders_topic"), ["partition", "offset"], key="key")
 
 
+def daily_count_records(counts: DataFrame, schema: avro.AvroSchema) -> DataFrame:
+    value = avro.encode_record(schema, {"id": F.col("id"), "orderCount": F.col("orderCount"), "date": F.col("date")})
+    return counts.select("id", "date", "orderCount", utf8_bytes(F.col("id")).alias("key"), value.alias("value"))
+
+
 def orders_per_user_per_day_topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """Final daily counts as UserOrdersPerDay records keyed by user id, written to ``topic`` once per closed day.
 
     A count that has been written stays as it is, whatever comes late.
     """
     schema = avro.schema_by_name(avro.registry_schemas(ev.read_registry(spark, tables_dir)), "UserOrdersPerDay")
-    c = closed_daily_windows(spark, tables_dir)
-    value = avro.encode_record(schema, {"id": F.col("id"), "orderCount": F.col("orderCount"), "date": F.col("date")})
-    records = c.select("id", "date", "orderCount", utf8_bytes(F.col("id")).alias("key"), value.alias("value"))
+    records = daily_count_records(closed_daily_windows(spark, tables_dir), schema)
     return sinks.append_once(records, topic or fresh_dir(spark, "orders_per_user_per_day_topic"), ["id", "date"], key="key")
 
 

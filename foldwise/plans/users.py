@@ -231,11 +231,17 @@ def stale_user_store_rows(spark: SparkSession, tables_dir: str, at: _dt.datetime
     return stale_rows(read_user_store(spark, tables_dir), changelog)
 
 
+def validated_user_records(changelog: DataFrame, schema: avro.AvroSchema) -> DataFrame:
+    """A ValidatedUser record for every validated state in the changelog."""
+    name = cl.full_name(F.col("firstName"), F.col("lastName"))
+    users = cl.validated_states(changelog).select("partition", "offset", "id", name.alias("fullName"))
+    return users.withColumn("value", avro.encode_record(schema, {"id": F.col("id"), "fullName": F.col("fullName")}))
+
+
 def validated_users_topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """ValidatedUser records (schema from the registry) for every validated state, written to ``topic`` once."""
     schema = avro.schema_by_name(avro.registry_schemas(ev.read_registry(spark, tables_dir)), "ValidatedUser")
-    v = validated_users(spark, tables_dir)
-    records = v.withColumn("value", avro.encode_record(schema, {"id": F.col("id"), "fullName": F.col("fullName")}))
+    records = validated_user_records(user_changelog(spark, tables_dir), schema)
     return sinks.append_once(records, topic or fresh_dir(spark, "validated_users_topic"), ["partition", "offset"], key="id")
 
 
