@@ -20,10 +20,16 @@ from pyspark.sql import functions as F
 from foldwise.llm.tokens import Words, lower_ascii, mix, text_blocks, text_bytes, words
 
 #: Sampled steps of each repetition.  Step 0 is in all of them: it rules out most windows before they walk.
-SAMPLES = ((0, 2, 5, 8, 11), (0, 3, 4, 7, 10), (0, 1, 6, 9, 11))
+LONG_SAMPLES = ((0, 2, 5, 8, 11), (0, 3, 4, 7, 10), (0, 1, 6, 9, 11))
+#: Items of fewer than LONG_WORDS words have less room between their edits, so fewer and earlier steps are sampled.
+SHORT_SAMPLES = ((0, 2, 5, 8), (0, 3, 4, 7), (0, 1, 3, 5), (0, 2, 4, 5))
+SAMPLES = LONG_SAMPLES + SHORT_SAMPLES
+LONG_WORDS = 16
 STEPS = 12
-#: A benchmark window begins at every so many words of an item, so an edit spoils only the windows around it.
+#: A benchmark window begins at every so many words of a long item and at every word of a short one.
 STRIDE = 4
+#: Words that an item must have from a window's first on.
+WINDOW_WORDS = 4
 FILTER_BITS = 20
 ITEMS_AT_ONCE = 20_000
 ALIGNED_AT_ONCE = 2_048
@@ -31,15 +37,16 @@ ALIGNED_AT_ONCE = 2_048
 MATCHES = "doc_id long, item_id long, distance long, item_words long"
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edited: float = 0.2, min_words: int = 8) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edited: float = 0.2, min_words: int = 6) -> DataFrame:
     """Documents that hold a benchmark item with at most a share `edited` of its words changed.
 
     Returns doc_id, item_id, distance (word insertions, deletions and
     replacements against the best place in the document) and item_words, one
     row for each pair found.  Words are runs of letters, digits and non-ASCII
     characters with A-Z lower-cased, so punctuation and line breaks do not
-    count.  Items of fewer than `min_words` words are left out, for ordinary
-    prose holds them too.  Null and empty texts match nothing; rows without an
+    count.  At least nine in ten items with that many edits are found, whatever
+    their length.  Items of fewer than `min_words` words are left out, for
+    ordinary prose holds them too.  Null and empty texts match nothing; rows without an
     id and repeated rows are reported like any other.
 
     Documents are never shuffled.  The benchmark is sent to the tasks in
@@ -92,11 +99,13 @@ def _index(items: pa.Table, edited: float, min_words: int) -> _Index:
     hashes, stops = text.hashes(), np.repeat(text.first[1:], sizes)
     item = np.repeat(np.arange(len(sizes)), sizes)
     offset = np.arange(len(hashes)) - text.first[item]
-    begin = np.flatnonzero((offset % STRIDE == 0) & (stops - np.arange(len(hashes)) >= min(STEPS // 2, min_words)) & (sizes[item] >= min_words))
+    begin = np.flatnonzero((stops - np.arange(len(hashes)) >= min(WINDOW_WORDS, min_words)) & (sizes[item] >= min_words))
     index = _Index(items.column("item_id").combine_chunks(), hashes, text.first, (sizes * edited).astype(np.int64), [], [], [], [])
+    long = sizes[item[begin]] >= LONG_WORDS
+    starts = begin[long & (offset[begin] % STRIDE == 0)], begin[~long]
     for repetition in range(len(SAMPLES)):
         filters: list[np.ndarray] = []
-        at, keys = _walk(hashes, stops, begin, repetition, filters, learn=True)
+        at, keys = _walk(hashes, stops, starts[repetition >= len(LONG_SAMPLES)], repetition, filters, learn=True)
         order = np.argsort(keys)
         index.filters.append(filters)
         index.keys.append(keys[order])
@@ -132,7 +141,7 @@ def _walk(hashes: np.ndarray, stops: np.ndarray, begin: np.ndarray, repetition:
             else:
                 live = np.flatnonzero(filters[SAMPLES[repetition].index(step)][short])
                 at, begin, place, keys, word = at[live], begin[live], place[live], keys[live], word[live]
-        place = place + ((word >> np.uint64(STEPS * repetition + step)) & np.uint64(1)).astype(np.int64)
+        place = place + ((word >> np.uint64(STEPS * (repetition % 4) + step)) & np.uint64(1)).astype(np.int64)
     return at, keys
 
 

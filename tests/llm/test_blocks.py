@@ -99,3 +99,22 @@ def test_edited_benchmark_items_are_found():
     batch = pa.record_batch({"doc_id": list(range(122)), "text": docs + clean})
     found = {(d, i) for b in _matches(iter([batch]), index) for d, i in zip(b["doc_id"].to_pylist(), b["item_id"].to_pylist())}
     assert len(found) >= 57 and all(d == i for d, i in found)
+
+
+@pytest.mark.parametrize("size", [6, 7, 8, 10, 12, 16, 30])
+def test_items_of_every_length_are_found_at_the_most_edits(size):
+    """A fifth of the words are replaced, inserted or deleted."""
+    random.seed(size)
+    made_up = [f"w{k}" for k in range(3000)]
+    items = [" ".join(random.choices(made_up, k=size)) for _ in range(300)]
+    index = _index(pa.table({"item_id": list(range(300)), "text": items}), 0.2, 6)
+    docs = []
+    for item in items:
+        own = item.split()
+        for _ in range(size // 5):
+            at = random.randrange(len(own))
+            own[at : at + random.randint(0, 1)] = random.choices(made_up, k=random.randint(0, 1))
+        docs.append(" ".join(random.choices(made_up, k=40) + own + random.choices(made_up, k=40)))
+    batch = pa.record_batch({"doc_id": list(range(300)), "text": docs})
+    found = {(d, i) for b in _matches(iter([batch]), index) for d, i in zip(b["doc_id"].to_pylist(), b["item_id"].to_pylist())}
+    assert sum(d == i for d, i in found) >= 270
