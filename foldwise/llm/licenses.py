@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 #: Notices by SPDX identifier, as projects usually print them.
 NOTICES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "either version 3 of the License, or (at your option) any later version."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "either version 2 of the License, or (at your option) any later version."],
     "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
@@ -33,14 +33,27 @@ def bigrams(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(following)), following, lambda a, b: F.xxhash64(a, b)))
 
 
+def spans(text: Column) -> Column:
+    """What notices may fill, with a number for the kind: lines (0), sentences within a line (1) and two neighbouring lines (2)."""
+    numbered = lambda kind, texts: F.transform(texts, lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("span")))
+
+    def of_lines(lines: Column) -> Column:
+        several = F.filter(F.transform(lines, lambda line: F.split(line, r"(?<=[.]) +")), lambda parts: F.size(parts) > 1)
+        both = F.zip_with(lines, F.slice(lines, 2, F.size(lines)), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(numbered(0, lines), numbered(1, F.flatten(several)), numbered(2, F.filter(both, lambda b: b.isNotNull())))
+
+    return F.flatten(F.transform(F.array(F.split(text, "\n")), of_lines))
+
+
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None, least: float = LEAST_DICE) -> DataFrame:
-    """Licences whose notice a line of a document repeats, with a Dice coefficient of `least` or more.
+    """Licences whose notice a document repeats, with a Dice coefficient of `least` or more.
 
-    Returns doc_id, license, dice (of the best line) and lines (how many
-    match), one row for each document and licence.  A line is compared with a
-    template only if their numbers of bigrams allow that coefficient.  When
-    several licences fit a line, the best one counts; ties go to the first
-    name.  Null, empty and one-word texts match nothing.  Repeated rows count
+    A notice may be a line, a sentence within one, or run over two lines.
+    Returns doc_id, license, dice (of the best place) and lines (how many lines
+    match; if none does alone, how many sentences, or else pairs of lines), one
+    row for each document and licence.  A place is compared with a template
+    only if their numbers of bigrams allow that coefficient.  When several
+    licences fit a place, the best one counts; ties go to the first name.  Null, empty and one-word texts match nothing.  Repeated rows count
     as one document; so do rows without a doc_id.
     """
     spark = docs.sparkSession
@@ -48,8 +61,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     table = spark.createDataFrame(templates, "license string, text string").select("license", bigrams(normal_words(F.col("text"))).alias("pairs"))
     known = [(r["license"], r["pairs"]) for r in table.collect() if r["pairs"]]
     narrow, wide = least / (2 - least), (2 - least) / least
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    paired = lines.select("doc_id", F.transform(F.array(normal_words(F.col("line"))), bigrams)[0].alias("pairs"))
+    places = docs.select("doc_id", F.inline(spans(F.col("text"))))
+    paired = places.select("doc_id", "kind", F.transform(F.array(normal_words(F.col("span"))), bigrams)[0].alias("pairs"))
     any_pair = F.array(*map(F.lit, sorted({p for _, pairs in known for p in pairs})))
     paired = paired.where(F.arrays_overlap("pairs", any_pair))
 
@@ -59,9 +72,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
         return F.when(size.between(len(pairs) * narrow, len(pairs) * wide), 2 * shared / (size + len(pairs))).otherwise(0.0)
 
     scores = F.array(*[F.struct((-dice(pairs)).alias("rank"), F.lit(name).alias("license")) for name, pairs in known])
-    best = paired.select("doc_id", F.array_min(scores).alias("best")).select("doc_id", "best.license", (-F.col("best.rank")).alias("dice"))
-    found = best.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"), F.count_if(F.col("dice") >= least).alias("lines"))
-    return found.where(F.col("dice") >= least)
+    best = paired.select("doc_id", "kind", F.array_min(scores).alias("best")).select("doc_id", "kind", "best.license", (-F.col("best.rank")).alias("dice"))
+    counts = [F.nullif(F.count_if(F.col("kind") == kind), F.lit(0)) for kind in range(3)]
+    return best.where(F.col("dice") >= least).groupBy("doc_id", "license").agg(F.max("dice").alias("dice"), F.coalesce(*counts).alias("lines"))
 
 
 def license_matches(spark: SparkSession, tables: str) -> DataFrame:

@@ -145,3 +145,16 @@ def test_licence_notices(spark):
     rows = [(1, "code\n# Licensed under the Apache License, Version 2.0\nmore"), (1, "released under the mit license"), (2, "a river under the bridge"), (3, None), (4, "")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["license"], r["lines"]) for r in found) == [(1, "Apache-2.0", 1), (1, "MIT", 1)]
+
+
+def test_usual_licence_headers(spark):
+    """Wrapped over lines, behind comment signs, and followed by more text."""
+    texts = {
+        "MIT": "// Permission is hereby granted, free of charge, to any person obtaining a copy\n// of this software and associated documentation files (the \"Software\"), to deal\n// in the Software without restriction",
+        "GPL-3.0": " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n *",
+        "BSD-3-Clause": "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.",
+    }
+    rows = [*texts.values(), "released under the MIT License. See the LICENSE file for details.", "the end of the river.\nSee the stone. Any other version of it"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(0, "MIT"), (1, "GPL-3.0"), (2, "BSD-3-Clause"), (3, "MIT")]
+    assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
