@@ -10,7 +10,7 @@ sets, and the confirmed links are closed into groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,10 @@ HASHES = BANDS * ROWS
 KEPT_BITS = 2
 #: How far a signature's estimate may fall below the limit before the pair is given up: five standard errors.
 MARGIN = 0.2
-SLOTS = 16
-#: Most members of a bucket, about, that one part holds when all pairs are compared.
-PART = 1024
+#: About how many shingles one part of a bucket holds when all its members are compared.
+PART = 1 << 20
+#: What a member counts for besides its shingles, so that a part has at most some thousand members.
+MEMBER = 512
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
@@ -50,31 +51,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     takes part in the search, so a text copied a million times costs one
     candidate.  In each band bucket every member is first compared with the
     bucket's smallest and largest id, and the confirmed links make groups.
-    Where a bucket then still holds more than one group, its members are
-    compared with the SLOTS members that have the most likely neighbours, as an
-    original has among its edited copies.  At last all pairs of a bucket that
-    are still in different groups are compared, so every pair that shares a
-    bucket is either judged or already in one group.  Only signatures are
-    compared that often: full sets are read for likely pairs alone.
+    Where a bucket then still holds more than one group, its members meet in
+    cells of bounded size, together with their full sets.  A cell judges every
+    likely pair of different groups and gives back only links that join two
+    groups, so every pair that shares a bucket is either judged or already in
+    one group, and no table of pairs is made.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(texts.mapInArrow(lambda batches: _sketch(batches, shingle_words), SKETCH), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
     members = sketches.join(classes, ["set_a", "set_b"], "left")
-    heads = stored(members.where("doc_id = class_id").select("doc_id", "bands", "signature"), "heads")
+    heads = stored(members.where("doc_id = class_id").select("doc_id", "n_shingles", "bands", "signature"), "heads")
     buckets = stored(_shared_buckets(heads), "buckets")
 
     shingles = stored(_shingles(texts, buckets, shingle_words), "shingles")
 
     least = percent / 100 - MARGIN
     first = stored(_likely(_to_bucket_ends(buckets), heads, least), "candidates")
-    close = connected_components(stored(_confirmed(first, shingles, percent), "links"))
-    members_apart = _members_apart(buckets, close, heads)
-    second = stored(_to_hubs(members_apart, least, percent / 100), "candidates")
-    links = stored(close.toDF("a", "b").union(_confirmed(second, shingles, percent)), "links")
-    members_apart = _members_apart(buckets, connected_components(links), heads)
-    third = stored(_ordered(_pairs_apart(members_apart, least)), "candidates")
-    groups = connected_components(links.union(_confirmed(third, shingles, percent)))
+    links = stored(_confirmed(first, shingles, percent), "links")
+    cells = _cells(_members_apart(buckets, connected_components(links), heads)).join(shingles, "doc_id")
+    joining = cells.groupBy("band", "row", "column").applyInArrow(lambda cell: _joining_links(cell, percent, least), "a long, b long")
+    groups = connected_components(links.union(joining))
     found = (
         members.select("doc_id", "n_shingles", "class_id")
         .join(groups, F.col("class_id") == F.col("node"), "left")
@@ -90,8 +87,8 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _shared_buckets(heads: DataFrame) -> DataFrame:
-    """(band, doc_id, low, high) of every bucket with more than one member."""
-    buckets = heads.select("doc_id", F.explode("bands").alias("band"))
+    """(band, doc_id, n_shingles, low, high) of every bucket with more than one member."""
+    buckets = heads.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     ends = buckets.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     return buckets.join(ends, "band")
 
@@ -107,42 +104,67 @@ def _members_apart(buckets: DataFrame, groups: DataFrame, heads: DataFrame) -> D
     largest group, and all members, are dealt when they are compared.
     """
     named = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    named = named.select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-    sizes = named.groupBy("band", "group").agg(F.count("*").alias("n"))
+    named = named.select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group"))
+    sizes = named.groupBy("band", "group").agg(F.sum(F.col("n_shingles") + MEMBER).alias("n"))
     shapes = sizes.groupBy("band").agg(F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("main")).where("size > main.n")
     shapes = shapes.select("band", F.col("main.group").alias("main"), F.ceil((F.col("size") - F.col("main.n")) / PART).alias("rows"), F.ceil(F.col("size") / PART).alias("columns"))
-    return stored(named.join(shapes, "band").join(heads.select("doc_id", "signature"), "doc_id"), "members")
+    return named.drop("n_shingles").join(shapes, "band").join(heads.select("doc_id", "signature"), "doc_id")
 
 
-def _pairs_apart(members: DataFrame, least: float) -> DataFrame:
-    """All (doc_id, other) that share a bucket but no group and whose signatures are alike enough.
+def _cells(members: DataFrame) -> DataFrame:
+    """Each member once in every cell of its bucket's grid where it has to meet others.
 
-    One of the two is always outside the bucket's largest group.  A bucket's
-    pairs are dealt to a grid of at most PART by PART members a cell.
+    All members are dealt to the columns, and those outside the largest group
+    also to the rows.  A cell holds one part of each.
     """
-    row, column = F.pmod(F.xxhash64("doc_id"), "rows"), F.pmod(F.xxhash64("doc_id"), "columns")
-    seeking = members.where(F.col("group") != F.col("main")).select("*", row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
-    others = _as_others(members.select("*", column.alias("in_column"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("in_row")), "in_row", "in_column")
-    cell = (F.col("band") == F.col("in_band")) & (F.col("row") == F.col("in_row")) & (F.col("column") == F.col("in_column"))
-    once = (F.col("other_group") == F.col("main")) | (F.col("doc_id") < F.col("other"))
-    return seeking.join(others, cell & once & _alike_apart(least)).select("doc_id", "other")
-
 
-def _to_hubs(members: DataFrame, least: float, close: float) -> DataFrame:
-    """Likely pairs of members with the SLOTS members of their bucket that have the most neighbours in other groups."""
-    ends = _pairs_apart(members, close).select(F.explode(F.array("doc_id", "other")).alias("doc_id"))
-    ranked = members.join(ends.groupBy("doc_id").agg(F.count("*").alias("neighbours")), "doc_id")
-    slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(SLOTS)).alias("slot")
-    hubs = ranked.groupBy("band", slot).agg(F.max(F.struct("neighbours", "doc_id", "group", "signature")).alias("hub")).select("band", "hub.*")
-    return _ordered(members.join(_as_others(hubs), (F.col("band") == F.col("in_band")) & _alike_apart(least)))
+    def cells(count: str, cell: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), cell)
 
+    row, column = F.pmod(F.xxhash64("doc_id"), "rows"), F.pmod(F.xxhash64("doc_id"), "columns")
+    in_column = cells("rows", lambda r: F.struct(r.alias("row"), column.alias("column")))
+    in_row = cells("columns", lambda c: F.struct(row.alias("row"), c.alias("column")))
+    places = F.when(F.col("group") == F.col("main"), in_column).otherwise(F.array_union(in_column, in_row))
+    return members.select("band", "doc_id", "group", "signature", F.explode(places).alias("cell")).select("*", "cell.*").drop("cell")
 
-def _as_others(members: DataFrame, *more: str) -> DataFrame:
-    return members.select(F.col("band").alias("in_band"), F.col("doc_id").alias("other"), F.col("group").alias("other_group"), F.col("signature").alias("other_signature"), *more)
 
+def _joining_links(cell: pa.Table, percent: int, least: float) -> pa.Table:
+    """Links between members of different groups, as many as are needed to join those groups.
 
-def _alike_apart(least: float) -> Column:
-    return (F.col("group") != F.col("other_group")) & (_likeness(F.col("signature"), F.col("other_signature")) >= least)
+    Members with the most likely neighbours come first, as an original has
+    among its edited copies: once it has drawn them into one group, they need
+    not be compared with each other.
+    """
+    ids, group = cell.column("doc_id").to_numpy(), cell.column("group").to_numpy().copy()
+    signatures = cell.column("signature").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+    lists = cell.column("shingles").combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    names, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    sets = np.split(codes, np.cumsum(sizes)[:-1])
+    neighbours = [np.count_nonzero((_likeness_to(signatures, k) >= percent / 100) & (group != group[k])) for k in range(len(ids))]
+    waiting, present, links = np.ones(len(ids), bool), np.zeros(len(names), bool), []
+    for k in np.argsort(neighbours)[::-1]:
+        waiting[k] = False
+        fitting = 100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k])
+        likely = np.flatnonzero(waiting & fitting & (group != group[k]) & (_likeness_to(signatures, k) >= least))
+        present[sets[k]] = True
+        for other in likely:
+            if group[other] != group[k]:
+                shared = np.count_nonzero(present[sets[other]])
+                if 100 * shared >= percent * (sizes[k] + sizes[other] - shared):
+                    links.append((ids[k], ids[other]))
+                    group[group == group[other]] = group[k]
+        present[sets[k]] = False
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+
+def _likeness_to(signatures: np.ndarray, k: int) -> np.ndarray:
+    """Estimated similarity of each signature to the k-th one (see :func:`_likeness`)."""
+    either = signatures ^ signatures[k]
+    differing = np.bitwise_count((either | either >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
+    chance = 0.5**KEPT_BITS
+    return (1 - differing / HASHES - chance) / (1 - chance)
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
