@@ -95,6 +95,34 @@ def latest_by_key(changelog: DataFrame) -> DataFrame:
     )
 
 
+def current_states(events: DataFrame) -> DataFrame:
+    """The last changelog row of each id, straight from the events.
+
+    Equals the row with the greatest offset of :func:`fold_changelog`.  Only
+    each key's last whole state and its last event matter, so one grouped
+    aggregate does; no history is sorted.  Keys that only have refused
+    validations give no row.
+    """
+    whole = F.when(F.col("kind") != F.lit("UserValidated"), F.col("offset"))
+    state = F.struct("offset", "partition", (F.col("kind") == F.lit("Tombstone")).alias("deleted"), *STATE_FIELDS)
+    last = (
+        events.where(F.col("key").isNotNull())
+        .groupBy(F.col("key").alias("id"))
+        .agg(F.max_by(state, whole).alias("s"), F.max(F.struct("offset", "partition")).alias("e"))
+        .where(F.col("s").isNotNull())
+    )
+    # Only validations can follow the last whole state; a deleted user refuses them.
+    validated_since = ~F.col("s.deleted") & (F.col("e.offset") > F.col("s.offset"))
+    fields = {c: F.when(~F.col("s.deleted"), F.col(f"s.{c}")) for c in STATE_FIELDS}
+    fields["validated"] = F.when(validated_since, F.lit(True)).otherwise(fields["validated"])
+    return last.select(
+        "id",
+        *[F.when(validated_since, F.col(f"e.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in ("partition", "offset")],
+        "s.deleted",
+        *[value.alias(c) for c, value in fields.items()],
+    )
+
+
 def state_as_of(changelog: DataFrame, at: Column) -> DataFrame:
     """The table as it stood at ``at``: per id the latest (ts, offset) row with ts <= at, unless deleted."""
     last = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.text import utf8_text
 from foldwise.plans import events as ev
 from foldwise.plans.requests import named_user, read_requests
-from foldwise.plans.users import deleted_ids, read_user_store, user_changelog
+from foldwise.plans.users import deleted_ids, read_user_store
 from foldwise.sources.topics import ORDER_TOPIC, USER_TOPIC_AVRO, USER_TOPIC_JSON
 from foldwise.sources.workspace import stored
 
@@ -43,5 +43,5 @@ def references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def erasure_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record that still refers to a user whose last event is a deletion, one row for each such id."""
-    deleted = stored(deleted_ids(user_changelog(spark, tables_dir)), "deleted_ids")
+    deleted = stored(deleted_ids(spark, tables_dir), "deleted_ids")
     return references(spark, tables_dir).join(deleted, "id", "left_semi")

@@ -63,7 +63,8 @@ def stored_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current user table: last changelog row per id, deleted ids removed."""
-    return cl.latest_by_key(user_changelog(spark, tables_dir))
+    current = cl.current_states(ev.decode_user_topic(spark, tables_dir))
+    return current.where(~F.col("deleted")).select("id", "partition", "offset", *cl.STATE_FIELDS)
 
 
 def user_state_as_of(spark: SparkSession, tables_dir: str, at: _dt.datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -155,22 +156,21 @@ def materialize_user_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows replaced or added by the current states rebuilt from the topic; deletions not applied."""
     store = read_user_store(spark, tables_dir)
-    changes = materialized_users(user_changelog(spark, tables_dir))
+    changes = cl.to_stored_columns(latest_by_key(spark, tables_dir))
     result = store.join(changes.select("id"), "id", "left_anti").unionByName(changes)
     out = fresh_dir(spark, "table_upsert")
     return spark.read.parquet(sinks.write_version(result, out, 1))
 
 
-def deleted_ids(changelog: DataFrame) -> DataFrame:
-    """Ids whose last changelog row is a deletion."""
-    last = changelog.groupBy("id").agg(F.max_by(F.col("deleted"), F.col("offset")).alias("deleted"))
-    return last.where(F.col("deleted")).select("id")
+def deleted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose last applied event on the topic is a deletion."""
+    return cl.current_states(ev.decode_user_topic(spark, tables_dir)).where("deleted").select("id")
 
 
 def table_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of users whose last event on the topic is not a deletion."""
     store = read_user_store(spark, tables_dir)
-    result = store.join(deleted_ids(user_changelog(spark, tables_dir)), "id", "left_anti")
+    result = store.join(deleted_ids(spark, tables_dir), "id", "left_anti")
     out = fresh_dir(spark, "table_delete")
     return spark.read.parquet(sinks.write_version(result, out, 1))
 
