@@ -47,18 +47,28 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert sorted(map(tuple, got)) == sorted((i, len(sets[i]), group[i], group[i] == i) for i, _ in ids)
 
 
-def test_an_original_in_mid_order_links_all_its_edited_copies(spark):
-    """Each copy is 0.82 like the original, but only about 0.67 like another copy."""
+def _edited_copies(count: int) -> list[tuple[int, str]]:
+    """An original in the middle of its copies: each is 0.82 like it, but only about 0.67 like another copy."""
     random.seed(8)
     original = [f"word{k}" for k in range(200)]
-    rows = [(1000, " ".join(original))]
-    for i in [*range(1000), *range(1001, 2001)]:
+    rows = [(count // 2, " ".join(original))]
+    for i in [*range(count // 2), *range(count // 2 + 1, count + 1)]:
         edited = {4 * k + 2 for k in random.sample(range(49), 10)}
         rows.append((i, " ".join(f"new{i}x{k}" if k in edited else w for k, w in enumerate(original))))
-    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    return rows
+
+
+def test_an_original_in_mid_order_links_all_its_edited_copies(spark):
+    got = near_duplicates(spark.createDataFrame(_edited_copies(2000), "doc_id long, text string"), shingle_words=2)
     assert got.where("component_id = 0").count() == 2001
 
 
+def test_a_bucket_split_into_cells_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr("foldwise.llm.near_duplicates.PART", 50_000)
+    got = near_duplicates(spark.createDataFrame(_edited_copies(300), "doc_id long, text string"), shingle_words=2)
+    assert got.where("component_id = 0").count() == 301
+
+
 def test_repeated_passages_equal_a_plain_scan(docs):
     window, seen, want = 20, {}, []
     rows = sorted({(i, t) for i, t, _, _ in _texts() if i is not None}, key=lambda r: r[0])
