@@ -34,6 +34,8 @@ class Scan:
       before when ``inclusive`` is false);
     * ``max`` -- the greatest value at or before the row (strictly before
       when ``inclusive`` is false);
+    * ``sum`` -- the sum of the values at or before the row (strictly before
+      when ``inclusive`` is false), 0 where there are none;
     * ``next`` -- the first non-null value strictly after the row.
     """
 
@@ -71,7 +73,7 @@ def segmented_scans(df: DataFrame, keys: list[str], order: list[str], bucket: Co
             local[loc] = F.last(v, ignorenulls=True).over(inner_back.rowsBetween(Window.unboundedPreceding, -1))
             summary[sm] = F.first(v, ignorenulls=True).over(whole)
             carry.append(F.last(sm, ignorenulls=True).over(outer_back.rowsBetween(Window.unboundedPreceding, -1)).alias(car))
-        elif s.mode in ("last", "max"):
+        elif s.mode in ("last", "max", "sum"):
             end = Window.currentRow if s.inclusive else -1
             frame = inner.rowsBetween(Window.unboundedPreceding, end)
             before = outer.rowsBetween(Window.unboundedPreceding, -1)
@@ -79,6 +81,10 @@ def segmented_scans(df: DataFrame, keys: list[str], order: list[str], bucket: Co
                 local[loc] = F.last(v, ignorenulls=True).over(frame)
                 summary[sm] = F.last(v, ignorenulls=True).over(whole)
                 carry.append(F.last(sm, ignorenulls=True).over(before).alias(car))
+            elif s.mode == "sum":
+                local[loc] = F.sum(v).over(frame)
+                summary[sm] = F.sum(v).over(whole)
+                carry.append(F.sum(sm).over(before).alias(car))
             else:
                 local[loc] = F.max(v).over(frame)
                 summary[sm] = F.max(v).over(whole)
@@ -86,7 +92,10 @@ def segmented_scans(df: DataFrame, keys: list[str], order: list[str], bucket: Co
         else:
             raise ValueError(s.mode)
         per_bucket.append(F.first(sm).alias(sm))
-        combine[s.out] = F.greatest(F.col(loc), F.col(car)) if s.mode == "max" else F.coalesce(F.col(loc), F.col(car))
+        if s.mode == "sum":
+            combine[s.out] = F.coalesce(F.col(loc), F.lit(0)) + F.coalesce(F.col(car), F.lit(0))
+        else:
+            combine[s.out] = F.greatest(F.col(loc), F.col(car)) if s.mode == "max" else F.coalesce(F.col(loc), F.col(car))
     windowed = df.withColumns({**local, **summary})
     carried = windowed.groupBy(*keys, _B).agg(*per_bucket).select(*keys, _B, *carry)
     scanned = windowed.join(carried, [*keys, _B], "left")

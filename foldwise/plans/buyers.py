@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.text import MICROS_PER_DAY, utc_day
 from foldwise.plans.orders import orders, orders_per_user_per_day
 from foldwise.plans.users import user_changelog
+from foldwise.sources.workspace import stored
 
 WEEK_MICROS = 7 * MICROS_PER_DAY
 
@@ -86,3 +87,35 @@ def active_per_day(placed: DataFrame, spans: tuple[int, ...]) -> DataFrame:
 def active_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Different buyers on each day, in its last 7 and in its last 30 days, and those who had never ordered before."""
     return active_per_day(orders(spark, tables_dir), (1, 7, 30))
+
+
+def bought_together(placed: DataFrame, min_buyers: int) -> DataFrame:
+    """Pairs of products that ``min_buyers`` buyers or more have each ordered both of.
+
+    A wholesale buyer may hold most of the catalogue, and so most of its pairs.
+    The ``min_buyers - 1`` buyers with the most products therefore make no
+    pairs: a pair with enough buyers always has one more buyer, who makes it.
+    How many of the large buyers hold both products is then looked up.
+    """
+    held = stored(placed.where("userId is not null and productId is not null").select("userId", F.col("productId").alias("product")).distinct(), "held_products")
+    everyone = held.agg(F.count_distinct("userId")).scalar()
+    enough = held.groupBy("product").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_buyers)
+    usual = held.join(enough.select("product"), "product")
+    large = usual.groupBy("userId").count().orderBy(F.desc("count"), "userId").limit(min_buyers - 1).select("userId", F.lit(True).alias("large"))
+    marked = stored(usual.join(large, "userId", "left"), "usual_products")
+
+    small = marked.where("large is null")
+    second = small.select("userId", F.col("product").alias("product_b"))
+    pairs = small.withColumnRenamed("product", "product_a").join(second, "userId").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("small_buyers"))
+
+    products = marked.groupBy("product").agg(F.count("*").alias("buyers"), F.collect_set(F.when(F.col("large"), F.col("userId"))).alias("large"))
+    side = lambda s: products.select(F.col("product").alias(f"product_{s}"), F.col("buyers").alias(f"buyers_{s}"), F.col("large").alias(f"large_{s}"))
+    both = F.col("small_buyers") + F.size(F.array_intersect("large_a", "large_b"))
+    lift = F.col("buyers").cast("double") * everyone / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    counted = pairs.join(side("a"), "product_a").join(side("b"), "product_b").withColumn("buyers", both).where(F.col("buyers") >= min_buyers)
+    return counted.select("product_a", "product_b", "buyers", "buyers_a", "buyers_b", lift.alias("lift"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, min_buyers: int = 5) -> DataFrame:
+    """Products that the same buyers order, for recommendations; ``lift`` is 1 where buyers choose them independently."""
+    return bought_together(orders(spark, tables_dir), min_buyers)
