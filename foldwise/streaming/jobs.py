@@ -29,7 +29,7 @@ from foldwise.plans.json_topic import log_lines
 from foldwise.sources import sinks
 from foldwise.sources.topics import ORDER_TOPIC, USER_TOPIC_AVRO, USER_TOPIC_JSON, read_topic_stream, table_path
 from foldwise.sources.workspace import fresh_dir
-from foldwise.streaming import ordered, persister, stateful
+from foldwise.streaming import enrichment, ordered, persister, stateful
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -161,23 +161,16 @@ def enrich_orders_stream_job(spark: SparkSession, user_source: str, order_source
     user_schemas = ev.schemas_named(registry, ev.USER_EVENT_RECORDS)
     order_schemas = ev.schemas_named(registry, ev.ORDER_RECORDS)
     users = user_events_stream(spark, user_source, user_schemas, max_files).where(F.col("key").isNotNull()).select(
-        F.col("key").alias("userId"), F.col("timestamp").alias("ts"), F.lit(0).alias("rank"), "partition", "offset",
-        "kind", "firstName", "lastName", "emailAddress", "validated",
-        F.lit(None).cast("string").alias("order_id"), F.lit(None).cast("string").alias("productId"),
+        F.col("key").alias("userId"), F.col("timestamp").alias("ts"), "partition", "offset", "kind", "emailAddress",
     )
-    orders = orders_stream(spark, order_source, order_schemas, max_files).dropDuplicates(["partition", "offset"]).select(
-        "userId", "ts", F.lit(1).alias("rank"), "partition", "offset",
-        F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("firstName"),
-        F.lit(None).cast("string").alias("lastName"), F.lit(None).cast("string").alias("emailAddress"),
-        F.lit(None).cast("boolean").alias("validated"), F.col("id").alias("order_id"), "productId",
-    )
-    enriched = users.unionByName(orders).groupBy("userId").applyInPandasWithState(
-        stateful.enrich_with_user, stateful.ENRICHED_SCHEMA, stateful.USER_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    out = os.path.join(out_dir, "orders_enriched")
-    _run(enriched.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", _checkpoint(out_dir)).outputMode("append"), trigger)
+    orders = orders_stream(spark, order_source, order_schemas, max_files)
+    out, kept = os.path.join(out_dir, "orders_enriched"), os.path.join(out_dir, "kept")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        enrichment.enrich_batch(batch, batch_id, out, kept)
+
+    _run(users.unionByName(orders, allowMissingColumns=True).writeStream.foreachBatch(enrich)
+         .option("checkpointLocation", _checkpoint(out_dir)), trigger)
     return out
 
 
@@ -307,7 +300,7 @@ def enrich_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = ev.read_registry(spark, tables_dir)
     users, orders = table_path(tables_dir, USER_TOPIC_AVRO), table_path(tables_dir, ORDER_TOPIC)
     out = enrich_orders_stream_job(spark, users, orders, registry, out_dir)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch")
 
 
 def validation_reminders_stream(spark: SparkSession, tables_dir: str,

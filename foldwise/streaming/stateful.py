@@ -24,7 +24,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    IntegerType,
 )
 
 USER_FIELDS = [
@@ -36,7 +35,6 @@ USER_FIELDS = [
     StructField("validated", BooleanType()),
     StructField("validated_offset", LongType()),
 ]
-USER_STATE_SCHEMA = StructType(USER_FIELDS)
 
 
 class UserState:
@@ -67,37 +65,6 @@ class UserState:
                 self.first, self.last, self.email, self.flag = row.firstName, row.lastName, row.emailAddress, bool(row.validated)
 
 
-ENRICH_INPUT_ORDER = ["ts", "rank", "offset"]
-ENRICHED_SCHEMA = StructType([
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-    StructField("id", StringType()),
-    StructField("userId", StringType()),
-    StructField("userEmailAddress", StringType()),
-    StructField("productId", StringType()),
-])
-
-
-def enrich_with_user(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Orders of one buyer joined with the buyer's state as user events and orders arrive.
-
-    Rows have ``rank`` 0 for user events and 1 for orders; a micro-batch is
-    applied in (ts, rank, offset) order.  Each order record must come once:
-    offsets do not tell repeats, because a file with lower offsets may arrive
-    later.
-    """
-    user = UserState(state.get if state.exists else None)
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(ENRICH_INPUT_ORDER, kind="stable")
-    out = []
-    for r in pdf.itertuples(index=False):
-        if r.rank == 0:
-            user.apply(r)
-        elif user.live:
-            out.append((r.partition, r.offset, r.order_id, key[0], user.email, r.productId))
-    state.update(user.as_tuple())
-    yield pd.DataFrame(out, columns=ENRICHED_SCHEMA.fieldNames())
-
-
 REMINDER_STATE_SCHEMA = StructType([*USER_FIELDS, StructField("due_ms", LongType()), StructField("armed", BooleanType())])
 
 REMINDER_EVENT_SCHEMA = StructType([

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foldwise.plans import events as ev
 from foldwise.plans import json_topic, orders, users
 from foldwise.sources.topics import table_path
-from foldwise.streaming import jobs, stateful
+from foldwise.streaming import enrichment, jobs, stateful
 
 
 def _split_topic(src: str, dest: str, parts: int) -> list[str]:
@@ -170,3 +170,12 @@ def test_processing_time_reminder_fires_once(spark, small, scratch):
     cancelled = [e["id"] for e in events if e["event"] == "cancelled"]
     assert sent and len(sent) == len(set(sent))
     assert len(armed) == len(sent) + len(cancelled)
+
+
+def test_read_orders_are_known_by_one_bit_each(spark):
+    """Made-up positions around the ends of bytes and of ranges."""
+    offsets = [0, 1, 7, 8, 9, 32_768, 32_769, 65_536]
+    placed = spark.createDataFrame([(p, o) for p in (0, 1) for o in offsets], "partition int, offset bigint")
+    read = enrichment.positions(placed.where("partition = 0 and offset <> 8"))
+    assert read.count() == 3
+    assert sorted(map(tuple, enrichment.unread(placed, read).collect())) == [(0, 8), *[(1, o) for o in offsets]]
