@@ -14,6 +14,7 @@ DataFrame.
 
 from __future__ import annotations
 
+import math
 import os
 import time
 
@@ -178,15 +179,19 @@ def validation_reminders_stream_start(spark: SparkSession, source: str, registry
                                       delay_ms: int, trigger: dict | None = None):
     """Start the processing-time reminder job; returns the running query (stop it when done)."""
     schemas = ev.schemas_named(registry, ev.USER_EVENT_RECORDS)
+    person = F.when(~F.col("kind").isin("UserValidated", "Tombstone"), F.to_json(F.struct(*cl.STATE_FIELDS)))
     events = user_events_stream(spark, source, schemas).where(F.col("key").isNotNull()).select(
-        "key", "partition", "offset", "timestamp", "kind", "firstName", "lastName", "emailAddress", "validated"
+        F.pmod(F.xxhash64("key"), F.lit(stateful.USER_GROUPS)).alias("group"), "key", "offset", "kind", person.alias("person")
     )
-    reminders = events.groupBy("key").applyInPandasWithState(
-        stateful.reminder_timer(delay_ms),
+    reminders = events.groupBy("group").applyInPandasWithState(
+        stateful.for_each_user(stateful.reminder_timer(delay_ms)),
         stateful.REMINDER_EVENT_SCHEMA,
-        stateful.REMINDER_STATE_SCHEMA,
+        stateful.GROUP_STATE_SCHEMA,
         "append",
         GroupStateTimeout.ProcessingTimeTimeout,
+    ).select(
+        "id", "event", F.timestamp_millis("at_ms").alias("at"), F.timestamp_millis("due_ms").alias("due_at"),
+        "firstName", "lastName", "emailAddress",
     )
     out = os.path.join(out_dir, "reminders")
     writer = (reminders.writeStream.format("parquet").option("path", out)
@@ -315,10 +320,11 @@ def validation_reminders_stream(spark: SparkSession, tables_dir: str,
     source, registry = table_path(tables_dir, USER_TOPIC_AVRO), ev.read_registry(spark, tables_dir)
     query, out = validation_reminders_stream_start(spark, source, registry, out_dir, delay_ms)
     try:
-        wait_until_idle(query)
+        # A long topic may take any time; a query that fails ends the wait.
+        wait_until_idle(query, timeout_s=math.inf)
         if run_seconds:
             time.sleep(run_seconds)
-            wait_until_idle(query)
+            wait_until_idle(query, timeout_s=math.inf)
     finally:
         query.stop()
     return spark.read.parquet(out)

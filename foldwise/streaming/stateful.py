@@ -10,31 +10,17 @@ A key's rows of one micro-batch are bounded by the trigger's batch size
 
 from __future__ import annotations
 
+import json
 import sys
 import time
 from collections.abc import Iterator
+from itertools import repeat
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import (
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
-USER_FIELDS = [
-    StructField("base_offset", LongType()),
-    StructField("live", BooleanType()),
-    StructField("firstName", StringType()),
-    StructField("lastName", StringType()),
-    StructField("emailAddress", StringType()),
-    StructField("validated", BooleanType()),
-    StructField("validated_offset", LongType()),
-]
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 class UserState:
@@ -55,23 +41,22 @@ class UserState:
     def validated(self) -> bool:
         return self.live and (bool(self.flag) or self.validated_offset > self.base_offset)
 
-    def apply(self, row) -> None:
-        if row.kind == "UserValidated":
-            self.validated_offset = max(self.validated_offset, int(row.offset))
-        elif row.offset > self.base_offset:
-            self.base_offset, self.live = int(row.offset), row.kind != "Tombstone"
+    def apply(self, offset: int, kind: str, person: str | None) -> None:
+        if kind == "UserValidated":
+            self.validated_offset = max(self.validated_offset, offset)
+        elif offset > self.base_offset:
+            self.base_offset, self.live = offset, kind != "Tombstone"
             self.first = self.last = self.email = self.flag = None
             if self.live:
-                self.first, self.last, self.email, self.flag = row.firstName, row.lastName, row.emailAddress, bool(row.validated)
-
+                new = json.loads(person)
+                self.first, self.last, self.email, self.flag = new.get("firstName"), new.get("lastName"), new.get("emailAddress"), bool(new.get("validated"))
 
-REMINDER_STATE_SCHEMA = StructType([*USER_FIELDS, StructField("due_ms", LongType()), StructField("armed", BooleanType())])
 
 REMINDER_EVENT_SCHEMA = StructType([
     StructField("id", StringType()),
     StructField("event", StringType()),
-    StructField("at", TimestampType()),
-    StructField("due_at", TimestampType()),
+    StructField("at_ms", LongType()),
+    StructField("due_ms", LongType()),
     StructField("firstName", StringType()),
     StructField("lastName", StringType()),
     StructField("emailAddress", StringType()),
@@ -85,9 +70,12 @@ def reminder_timer(delay_ms: int):
     unvalidated updates neither reset nor repeat it, and a sent reminder is
     not repeated; only after a validation or deletion does a new unvalidated
     stretch arm a new one.
+
+    Events come as columns offset, kind and, for created and updated users,
+    person: their fields as JSON.
     """
 
-    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(key: tuple, batches: Iterator[dict[str, list]], state: GroupState | OneUser) -> Iterator[dict[str, tuple]]:
         now_ms = int(time.time() * 1000)
         if state.exists:
             stored = state.get
@@ -98,8 +86,7 @@ def reminder_timer(delay_ms: int):
         out = []
 
         def emit(event: str, at_ms: int) -> None:
-            out.append((key[0], event, pd.Timestamp(at_ms, unit="ms", tz="UTC"), pd.Timestamp(due_ms, unit="ms", tz="UTC"),
-                        user.first, user.last, user.email))
+            out.append((key[0], event, at_ms, due_ms, user.first, user.last, user.email))
 
         if state.hasTimedOut:
             if armed:
@@ -110,8 +97,9 @@ def reminder_timer(delay_ms: int):
                 # The reminder fell due while the job was down or busy; what came later cannot take it back.
                 emit("sent", now_ms)
                 armed = False
-            for r in pd.concat(list(pdfs), ignore_index=True).sort_values("offset", kind="stable").itertuples(index=False):
-                user.apply(r)
+            events = [e for b in batches for e in zip(b["offset"], b["kind"], b["person"] if "person" in b else repeat(None))]
+            for event in sorted(events, key=itemgetter(0)):
+                user.apply(*event)
                 pending = user.live and not user.validated
                 if pending and due_ms is None:
                     due_ms, armed = now_ms + delay_ms, True
@@ -123,11 +111,55 @@ def reminder_timer(delay_ms: int):
         state.update(user.as_tuple() + (due_ms, armed))
         if armed:
             state.setTimeoutDuration(max(1, due_ms - now_ms))
-        yield pd.DataFrame(out, columns=REMINDER_EVENT_SCHEMA.fieldNames())
+        if out:
+            yield dict(zip(REMINDER_EVENT_SCHEMA.fieldNames(), zip(*out)))
 
     return step
 
 
+#: Groups that share the users of a stream.  Spark's cost for each group is that of some hundred users.
+USER_GROUPS = 1 << 14
+GROUP_STATE_SCHEMA = StructType([StructField("users", StringType())])
+
+
+class OneUser:
+    """One user's part of a group's state, for a step that reads and updates it."""
+
+    def __init__(self, stored: list | None, timed_out: bool):
+        self.exists, self.get, self.hasTimedOut = stored is not None, stored and tuple(stored), timed_out
+
+    def update(self, new: tuple) -> None:
+        self.get = new
+
+    def setTimeoutDuration(self, ms: int) -> None:
+        """The group's timer is set from the due times of all its users."""
+
+
+def for_each_user(step):
+    """Run ``step`` for each user of a group that has events or is due; the group's timer waits for the next one."""
+
+    def run(group: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now_ms = int(time.time() * 1000)
+        users = json.loads(state.get[0]) if state.exists else {}
+        events = {}
+        for pdf in [] if state.hasTimedOut else pdfs:
+            for key, *event in zip(pdf["key"], pdf["offset"].tolist(), pdf["kind"], pdf["person"]):
+                for values, value in zip(events.setdefault(key, {"offset": [], "kind": [], "person": []}).values(), event):
+                    values.append(value)
+        overdue = [key for key, (*_, due_ms, armed) in users.items() if armed and due_ms <= now_ms and key not in events]
+        out = []
+        for key in [*events, *overdue]:
+            user = OneUser(users.get(key), key not in events)
+            out += step((key,), iter([events[key]] if key in events else []), user)
+            users[key] = user.get
+        state.update((json.dumps(users),))
+        waiting = [due_ms for *_, due_ms, armed in users.values() if armed]
+        if waiting:
+            state.setTimeoutDuration(max(1, min(waiting) - now_ms))
+        if out:
+            yield pd.DataFrame({name: [v for columns in out for v in columns[name]] for name in REMINDER_EVENT_SCHEMA.fieldNames()})
+
+    return run
 
 # These functions run in Python workers on the executors.  They depend only on
 # pandas and PySpark, so ship them by value: executors need not have this

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import time
@@ -179,3 +180,24 @@ def test_read_orders_are_known_by_one_bit_each(spark):
     read = enrichment.positions(placed.where("partition = 0 and offset <> 8"))
     assert read.count() == 3
     assert sorted(map(tuple, enrichment.unread(placed, read).collect())) == [(0, 8), *[(1, o) for o in offsets]]
+
+
+def test_users_of_one_group_have_their_own_reminders():
+    """Made-up users: one validated, one overdue without new events, one that stays unvalidated."""
+    class State:
+        exists, hasTimedOut, wait = True, False, None
+        person = [3, True, "Ann", "Lee", "ann@example.org", False, -1]
+        get = (json.dumps({"validated": [*person, 9e15, True], "overdue": [*person, 1_000, True]}),)
+
+        def update(self, new):
+            self.users = json.loads(new[0])
+
+        def setTimeoutDuration(self, ms):
+            self.wait = ms
+
+    state, person = State(), '{"firstName": "Bo", "validated": false}'
+    rows = pd.DataFrame([("validated", 4, "UserValidated", None), ("new", 5, "UserCreated", person)], columns=["key", "offset", "kind", "person"])
+    (events,) = stateful.for_each_user(stateful.reminder_timer(60_000))((0,), iter([rows]), state)
+    assert sorted(zip(events["id"], events["event"])) == [("new", "armed"), ("overdue", "sent"), ("validated", "cancelled")]
+    assert {key: user[-1] for key, user in state.users.items()} == {"validated": False, "overdue": False, "new": True}
+    assert 50_000 < state.wait <= 61_000
