@@ -7,13 +7,13 @@ so that no task holds all orders of a buyer or of a partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions import avro
 from foldwise.functions.partitioner import default_partition
 from foldwise.functions.text import MICROS_PER_DAY, utf8_bytes
-from foldwise.operators.asof import asof_lookup
+from foldwise.operators.asof import asof_lookup, split_hot_keys
 from foldwise.operators.segmented import Scan, segmented_scan, segmented_scans, time_bucket
 from foldwise.plans import events as ev
 from foldwise.plans.orders import orders
@@ -22,6 +22,8 @@ from foldwise.sources.workspace import fresh_dir, stored
 
 MICROS_PER_HOUR = MICROS_PER_DAY // 24
 MICROS_PER_MINUTE = MICROS_PER_HOUR // 60
+#: A buyer with more orders than this is spread over many tasks.
+HOT_ROWS = 10_000
 
 
 def earlier_orders(placed: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
@@ -57,16 +59,44 @@ def account_ages(changelog: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> D
     return aged.select("id", "ts", "offset", *[F.when(live, F.col(s.out)).alias(s.out) for s in starts])
 
 
-def risk_features(placed: DataFrame, changelog: DataFrame) -> DataFrame:
-    """What was known about the buyer at the time of each order; nothing later changes a row."""
-    ages = F.struct("signed_up_at", "email_since")
-    known = asof_lookup(placed, "userId", "ts", account_ages(changelog), "id", "ts", "offset", ages, "buyer")
+FEATURES = ["partition", "offset", "id", "userId", "ts", "prior_orders", "orders_24h", "new_product", "signed_up_at", "email_since"]
+
+
+def risk_features(placed: DataFrame, changelog: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """What was known about the buyer at the time of each order; nothing later changes a row.
+
+    Buyers with more than ``hot_rows`` orders are spread over many tasks, which
+    takes several joins.  The orders of all others are shuffled once.
+    """
+    ages = account_ages(changelog)
+    hot, others = split_hot_keys(placed.where("userId is not null"), "userId", hot_rows)
+    return _features_in_stretches(hot.unionByName(placed.where("userId is null")), ages).unionByName(_features_by_buyer(others, ages))
+
+
+def _features_in_stretches(placed: DataFrame, ages: DataFrame) -> DataFrame:
+    known = asof_lookup(placed, "userId", "ts", ages, "id", "ts", "offset", F.struct("signed_up_at", "email_since"), "buyer")
     first = placed.groupBy("userId", "productId").agg(F.min("ts").alias("first_ts"))
     joined = known.join(earlier_orders(placed), ["userId", "ts"], "left").join(first, ["userId", "productId"], "left")
-    return joined.select(
-        "partition", "offset", "id", "userId", "ts", "prior_orders", "orders_24h",
-        (F.col("ts") == F.col("first_ts")).alias("new_product"), "buyer.signed_up_at", "buyer.email_since",
-    )
+    return joined.withColumn("new_product", F.col("ts") == F.col("first_ts")).select("*", "buyer.*").select(FEATURES)
+
+
+def _features_by_buyer(placed: DataFrame, ages: DataFrame) -> DataFrame:
+    """The same by windows over each buyer's orders and account changes together."""
+    changes = ages.select(F.col("id").alias("userId"), "ts", F.col("offset").alias("change"), F.struct("signed_up_at", "email_since").alias("account"))
+    rows = placed.withColumn("placed", F.lit(1)).unionByName(changes, allowMissingColumns=True).withColumn("at", F.unix_micros("ts"))
+    buyer = Window.partitionBy("userId")
+    # At one moment, changes come before orders.
+    so_far = buyer.orderBy("at", F.col("placed").asc_nulls_first(), "change").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = buyer.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    last_day = buyer.orderBy("at").rangeBetween(-MICROS_PER_DAY, -1)
+    first = F.min(F.when(F.col("placed") == 1, F.col("ts"))).over(Window.partitionBy("userId", "productId"))
+    known = rows.withColumns({
+        "account": F.last("account", ignorenulls=True).over(so_far),
+        "prior_orders": F.count("placed").over(earlier),
+        "orders_24h": F.count("placed").over(last_day),
+        "new_product": F.col("ts") == first,
+    })
+    return known.where("placed = 1").select("*", "account.*").select(FEATURES)
 
 
 def order_risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:

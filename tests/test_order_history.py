@@ -57,6 +57,9 @@ def test_order_features_with_ties_and_deletions(spark):
     changes = spark.createDataFrame(changes, "id string, ts timestamp, offset bigint, deleted boolean, emailAddress string")
     want = set(_features(placed.collect(), changes.collect()))
     assert set(map(tuple, order_history.risk_features(placed, changes).collect())) == want
+    # Buyers with more than 15 orders are spread over tasks; with 0, all are.
+    for hot_rows in (15, 0):
+        assert set(map(tuple, order_history.risk_features(placed, changes, hot_rows).collect())) == want
 
 
 @pytest.mark.parametrize("hours", [1, 24, 10_000])
