@@ -32,7 +32,10 @@ def rebuild_outputs(spark: SparkSession, tables_dir: str, out_dir: str) -> Publi
     schemas = avro.registry_schemas(registry)
     user_schemas, order_schemas = (ev.schemas_named(registry, names) for names in (ev.USER_EVENT_RECORDS, ev.ORDER_RECORDS))
     user_records = stored(ev.with_user_event(ev.user_records(spark, tables_dir), user_schemas), "user_records")
-    order_records = stored(avro.with_avro_decoded(ev.order_records(spark, tables_dir), "value", order_schemas, "o"), "order_records")
+    decoded = avro.with_avro_decoded(ev.order_records(spark, tables_dir), "value", order_schemas, "o")
+    # Only the reason for a rejection is read from the value itself.
+    rejected_value = F.when(F.col("o").isNull(), F.col("value")).alias("value")
+    order_records = stored(decoded.select("topic", "partition", "offset", "timestamp", rejected_value, "o"), "order_records")
     events = ev.user_events(user_records)
     placed = order_records.where("o is not null").select("partition", "offset", F.col("timestamp").alias("ts"), "o.id", "o.userId", "o.productId")
     changelog = stored(cl.fold_changelog(events), "changelog")

@@ -40,3 +40,17 @@ def test_rebuilt_outputs_equal_the_single_jobs(spark, odd, scratch, monkeypatch)
     assert again.number == 1 and {name: _rows(rebuild.read_output(again, name)) for name in want} == want
     rejected = rebuild.read_output(again, "rejected-users").drop("timestamp")
     assert _rows(rejected) == _rows(rejects.reject_bad_records(spark, odd).where("source = 'avro'"))
+
+
+def test_values_of_decoded_orders_are_not_stored_again(spark, odd, scratch, monkeypatch):
+    kept, store = {}, rebuild.stored
+
+    def keep(frame, name):
+        kept[name] = store(frame, name)
+        return kept[name]
+
+    monkeypatch.setattr(rebuild, "stored", keep)
+    rebuild.rebuild_outputs(spark, odd, scratch)
+    orders_kept = kept["order_records"]
+    assert orders_kept.where("o is not null and value is not null").isEmpty()
+    assert not orders_kept.where("o is null and value is not null").isEmpty()
