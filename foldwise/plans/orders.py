land_orders: decode the order topic once for both outputs

Symptom: each landing run read, de-duplicated and decoded the whole order topic twice, once for the table and once for the quarantine.
Evidence: the plans of both writes began with their own scan, shuffle and decoder; for 1.2 million orders land_orders read 7.24 million rows and shuffled 602 MB.
Fix: decoded records are kept on the executors' disks (DISK_ONLY) until both outputs are written, then given back.
Effect: at 1 GB of input CPU 1290 -> 1556 s, shuffle 6.19 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 8.10 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 6675 -> 4895 s, shuffle 37.27 -> 22.47 GB, spill 0.00 -> 0.00 GB, read 27.98 -> 43.99 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1284 -> 1656 s, shuffle 6.19 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 8.10 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,17 +59,27 @@ def land_orders_job(spark: SparkSession, tables_dir: str, table: str, quarantine
     A rerun adds only the records that the table or the quarantine does not
     hold yet, each judged by its own rows.  A file that arrives late with low
     offsets is landed, and a quarantine whose write failed is made good.
+
+    The topic is read and decoded once.  The decoded records stay on the
+    executors' disks until both outputs are written.
     """
     schemas = ev.schemas_named(ev.read_registry(spark, tables_dir), ev.ORDER_RECORDS)
     decoded = avro.with_avro_decoded(ev.order_records(spark, tables_dir), "value", schemas, "o")
     o = F.col("o")
+    # Only the reason for a rejection is read from the value itself.
+    rejected_value = F.when(o.isNull(), F.col("value")).alias("value")
+    placed = o.dropFields("schema_id", "record_name").alias("o")
+    decoded = decoded.select("topic", "partition", "offset", "timestamp", rejected_value, placed).persist(StorageLevel.DISK_ONLY)
     good = decoded.where(o.isNotNull()).select(
         "partition", "offset", F.col("timestamp").alias("ts"), utc_day(F.col("timestamp")).alias("date"),
         o["id"].alias("id"), o["userId"].alias("userId"), o["productId"].alias("productId"),
     )
     bad = order_quarantine(decoded, [s.schema_id for s in schemas])
-    _not_in(good, table, ["date", "partition", "offset"]).write.mode("append").partitionBy("date").parquet(table)
-    _not_in(bad, quarantine, ["partition", "offset"]).write.mode("append").parquet(quarantine)
+    try:
+        _not_in(good, table, ["date", "partition", "offset"]).write.mode("append").partitionBy("date").parquet(table)
+        _not_in(bad, quarantine, ["partition", "offset"]).write.mode("append").parquet(quarantine)
+    finally:
+        decoded.unpersist()
 
 
 def _not_in(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:

@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from foldwise.functions import avro
 from foldwise.operators import daily
 from foldwise.operators.asof import asof_lookup
 from foldwise.plans import orders
 from foldwise.plans import users
+from foldwise.sources.topics import ENVELOPE_SCHEMA, table_path
 
 
 def _orders_py(spark, folder):
@@ -93,6 +95,41 @@ def test_landing_again_adds_what_either_output_lacks(spark, odd, scratch):
     assert (spark.read.parquet(low).count(), spark.read.parquet(kept).count()) == want
 
 
+def test_both_landing_outputs_come_from_records_decoded_once(spark, odd, scratch, monkeypatch):
+    seen, refuse = [], orders.order_quarantine
+
+    def watch(records, ids):
+        bad = refuse(records, ids)
+        seen.append((records, bad._jdf.queryExecution().executedPlan().toString()))
+        return bad
+
+    monkeypatch.setattr(orders, "order_quarantine", watch)
+    orders.land_orders_job(spark, odd, f"{scratch}/orders", f"{scratch}/quarantine")
+    [(records, plan)] = seen
+    assert "InMemoryTableScan" in plan
+    assert not records.storageLevel.useDisk  # given back after the run
+
+
+def test_landing_copies_retries_and_damaged_records(spark, small, scratch):
+    """Made-up records: one exported twice, its retry, an empty id, no value, a cut body, an unknown schema."""
+    tables, table, quarantine = (f"{scratch}/{name}" for name in ("tables", "orders", "quarantine"))
+    registry = spark.read.parquet(table_path(small, "schema_registry"))
+    registry.write.parquet(table_path(tables, "schema_registry"))
+    placed = avro.schema_by_name(avro.registry_schemas(registry), "OrderPlaced")
+    texts = spark.createDataFrame([("o1", "u1", "p1"), ("", "u1", "p1")], "id string, userId string, productId string")
+    good, empty = (bytes(r[0]) for r in texts.orderBy(F.desc("id")).select(avro.encode_record(placed, {c: F.col(c) for c in texts.columns})).collect())
+    ts = dt.datetime(2026, 3, 1, 12)
+    values = {0: good, 1: good, 2: empty, 3: None, 4: good[:-1], 5: good[:4] + b"\x07" + good[5:]}
+    rows = [(None, value, "orders", 0, offset, ts, 0, []) for offset, value in values.items()]
+    spark.createDataFrame([*rows, rows[0], rows[3]], ENVELOPE_SCHEMA).write.parquet(table_path(tables, "order_topic"))
+    for _ in range(2):
+        orders.land_orders_job(spark, tables, table, quarantine)
+        landed = spark.read.parquet(table).select("offset", "id", "userId", "productId", "ts").collect()
+        assert sorted(map(tuple, landed)) == [(0, "o1", "u1", "p1", ts), (1, "o1", "u1", "p1", ts), (2, "", "u1", "p1", ts)]
+        refused = spark.read.parquet(quarantine).select("offset", "reason").collect()
+        assert sorted(map(tuple, refused)) == [(3, "null_value"), (4, "malformed"), (5, "unknown_schema")]
+
+
 def test_late_records_use_the_partition_stream_time(spark):
     rows = [("A", 0), ("A", 2), ("B", 1), ("B", 2), ("C", 0)]
     df = _orders_df(spark, rows)
