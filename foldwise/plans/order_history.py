@@ -66,11 +66,13 @@ def risk_features(placed: DataFrame, changelog: DataFrame, hot_rows: int = HOT_R
     """What was known about the buyer at the time of each order; nothing later changes a row.
 
     Buyers with more than ``hot_rows`` orders are spread over many tasks, which
-    takes several joins.  The orders of all others are shuffled once.
+    takes several joins; their orders are stored apart, so that these joins do
+    not read all orders again.  The orders of all others are shuffled once.
     """
     ages = account_ages(changelog)
-    hot, others = split_hot_keys(placed.where("userId is not null"), "userId", hot_rows)
-    return _features_in_stretches(hot.unionByName(placed.where("userId is null")), ages).unionByName(_features_by_buyer(others, ages))
+    hot, others = split_hot_keys(placed.where("userId is not null"), "userId", hot_rows, keep_keys=True)
+    hot = stored(hot.unionByName(placed.where("userId is null")), "hot_orders")
+    return _features_in_stretches(hot, ages).unionByName(_features_by_buyer(others, ages))
 
 
 def _features_in_stretches(placed: DataFrame, ages: DataFrame) -> DataFrame:

@@ -62,6 +62,26 @@ def test_order_features_with_ties_and_deletions(spark):
         assert set(map(tuple, order_history.risk_features(placed, changes, hot_rows).collect())) == want
 
 
+def test_only_large_buyers_orders_are_read_again(spark, monkeypatch):
+    """Made-up orders: a large buyer, a small one with a repeated order id, and orders without a buyer."""
+    kept, store = {}, order_history.stored
+
+    def keep(frame, name):
+        kept[name] = store(frame, name)
+        return kept[name]
+
+    monkeypatch.setattr(order_history, "stored", keep)
+    start = dt.datetime(2026, 2, 1)
+    buyers_of = ["large"] * 5 + ["small"] * 2 + [None] * 2
+    placed = [(0, k, f"o{k // 2}", buyer, start + k * dt.timedelta(hours=1), "p") for k, buyer in enumerate(buyers_of)]
+    placed = spark.createDataFrame(placed, "partition int, offset bigint, id string, userId string, ts timestamp, productId string")
+    changes = spark.createDataFrame([("small", start, 0, False, "x@a")], "id string, ts timestamp, offset bigint, deleted boolean, emailAddress string")
+    got = {r["offset"]: tuple(r)[5:] for r in order_history.risk_features(placed, changes, 3).collect()}
+    want = {k: (k, k, k == 0, None, None) for k in range(5)} | {5: (0, 0, True, start, start), 6: (1, 1, False, start, start)}
+    assert got == want | {k: (None,) * 5 for k in (7, 8)}
+    assert sorted(r["offset"] for r in kept["hot_orders"].collect()) == [0, 1, 2, 3, 4, 7, 8]
+
+
 @pytest.mark.parametrize("hours", [1, 24, 10_000])
 def test_orders_of_the_last_day_include_its_first_moment(spark, hours):
     start = dt.datetime(2026, 2, 1)
