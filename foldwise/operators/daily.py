@@ -31,16 +31,12 @@ def daily_counts(events: DataFrame, key: str, ts: str = "ts") -> DataFrame:
 def closed_day_counts(events: DataFrame, key: str, ts: str = "ts", grace_micros: int = 0) -> DataFrame:
     """Daily counts of the days that ended at or before stream time (the greatest ``ts``).
 
-    The counts keep each day's latest timestamp, and stream time is a scalar
-    subquery over that same aggregate: Spark evaluates it once, reuses the
-    aggregate's shuffle, and inlines the result as a literal filter, so the
-    events are read once and nothing is collected by hand.
+    Stream time is a scalar subquery: a plain maximum that needs no shuffle of
+    the events, which Spark evaluates once and inlines as a literal filter, so
+    nothing is collected by hand.
     """
-    counts = events.groupBy(F.col(key).alias("id"), utc_day(F.col(ts)).alias("date")).agg(
-        F.count(F.lit(1)).alias("orderCount"), F.max(F.unix_micros(F.col(ts))).alias("__last")
-    )
-    stream_time = counts.select(F.max("__last")).scalar()
-    return counts.where(utc_day_end_micros(F.col("date")) + F.lit(grace_micros) <= stream_time).drop("__last")
+    stream_time = events.select(F.max(F.unix_micros(F.col(ts)))).scalar()
+    return daily_counts(events, key, ts).where(utc_day_end_micros(F.col("date")) + F.lit(grace_micros) <= stream_time)
 
 
 def late_records(events: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

@@ -83,6 +83,14 @@ def test_a_day_closes_once_any_order_reaches_its_end(spark):
     assert daily.closed_day_counts(placed.where(F.col("ts") < F.lit(midnight)), "userId").count() == 0
 
 
+def test_closed_days_shuffle_the_orders_once(spark, scratch):
+    placed = _orders_df(spark, [("a", 0), (None, 0), (None, 0), ("a", 1)])
+    placed.write.parquet(f"{scratch}/placed")
+    closed = daily.closed_day_counts(spark.read.parquet(f"{scratch}/placed"), "userId")
+    assert closed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in closed.collect()} == {("a", dt.date(1970, 1, 1), 1), (None, dt.date(1970, 1, 1), 2)}
+
+
 def test_landing_again_adds_what_either_output_lacks(spark, odd, scratch):
     table, quarantine = f"{scratch}/orders", f"{scratch}/quarantine"
     orders.land_orders_job(spark, odd, table, quarantine)
